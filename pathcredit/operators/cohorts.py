@@ -184,3 +184,43 @@ def new_visitor_outcomes(clicks: DataFrame, activity: DataFrame, periods: Period
         "user_id", "event_time"
     )
     return outcome_times(c.unionByName(a))
+
+
+def first_outcomes(conversions: DataFrame, periods: Periods) -> DataFrame:
+    """Earliest main-period conversion per user, ties to the lower id: ``user_id, conv_time, conversion_id``."""
+    main = conversions.filter(dated_between(periods.main_start, periods.main_end))
+    first = F.min(F.struct("event_time", "conversion_id")).alias("_f")
+    return main.groupBy("user_id").agg(first).select(
+        "user_id", F.col("_f.event_time").alias("conv_time"), F.col("_f.conversion_id").alias("conversion_id")
+    )
+
+
+def impression_cohort(touches: DataFrame, outcomes: DataFrame, excluded_users: DataFrame) -> DataFrame:
+    """Impression journeys of a cohort: excluded users dropped from touches and outcomes alike."""
+    from pathcredit.operators.journeys import build_journeys
+
+    imps = touches.filter(F.col("kind") == F.lit(IMPRESSION)).join(excluded_users, "user_id", "left_anti")
+    return build_journeys(imps, outcomes.join(excluded_users, "user_id", "left_anti"))
+
+
+# Largest number of campaigns an exclusion list may hold.
+MAX_EXCLUDED_CAMPAIGNS = 100_000
+
+
+def unbooked_campaigns(impressions: DataFrame, clicks: DataFrame, hierarchy: DataFrame) -> list[int]:
+    """Campaigns of the ad logs that no placement hierarchy row books (id 0 is never listed).
+
+    The list is bounded by the campaigns of the logs; it is refused beyond
+    :data:`MAX_EXCLUDED_CAMPAIGNS`.
+    """
+    booked = hierarchy.select("campaign_id").distinct()
+    used = impressions.select("campaign_id").unionByName(clicks.select("campaign_id")).distinct()
+    rows = (
+        used.filter(F.col("campaign_id").isNotNull() & (F.col("campaign_id") != 0))
+        .join(broadcast_bounded(booked), "campaign_id", "left_anti")
+        .limit(MAX_EXCLUDED_CAMPAIGNS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_EXCLUDED_CAMPAIGNS:
+        raise ValueError("too many campaigns to exclude by list")
+    return sorted(r[0] for r in rows)

@@ -20,16 +20,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
-from pathcredit.operators import attribution, channels, cohorts, features, journeys, model, sampling
+from pathcredit.operators import attribution, channels, cohorts, features, journeys, model, paths, reports, sampling
 from pathcredit.sources.tables import Tables
 
 
 class Study:
-    def __init__(self, tables: Tables, config: StudyConfig | None = None, persist: bool = True):
+    """One study over a set of tables.
+
+    ``journeys`` may be given to run the sampling, model and reports over a
+    cohort built elsewhere (for example the new-visitor cohort); it needs the
+    journey columns and ``os_id`` / ``browser_id`` / ``city_id`` only for the
+    reports that use them.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        config: StudyConfig | None = None,
+        persist: bool = True,
+        journeys: DataFrame | None = None,
+    ):
         self.tables = tables
         self.config = config or StudyConfig()
         self.persist = persist
         self._persisted: list[DataFrame] = []
+        if journeys is not None:
+            self.__dict__["journeys"] = self._keep(journeys)
 
     # -- helpers ---------------------------------------------------------
     @property
@@ -185,6 +201,85 @@ class Study:
     def credited_touches(self) -> DataFrame:
         return self.credited()
 
+    @cached_property
+    def credited_even(self) -> DataFrame:
+        return self.credited(rule="even")
+
+    # -- reports ---------------------------------------------------------
+    @cached_property
+    def cube(self) -> DataFrame:
+        return self._keep(reports.activity_cube(self.journeys))
+
+    @cached_property
+    def prepared_costs(self) -> DataFrame:
+        return reports.prepare_costs(self._t("channel_costs"))
+
+    @cached_property
+    def reach(self) -> DataFrame:
+        return reports.reach(self.journeys)
+
+    @cached_property
+    def exclusive_reach(self) -> DataFrame:
+        return reports.exclusive_reach(self.journeys)
+
+    @cached_property
+    def event_volumes(self) -> DataFrame:
+        return reports.event_volumes(self.cube)
+
+    @cached_property
+    def last_click_rollup(self) -> DataFrame:
+        return reports.last_click_rollup(self.last_click_recorded)
+
+    @cached_property
+    def credit_rollup(self) -> DataFrame:
+        return reports.credit_rollup(self.credited_touches)
+
+    @cached_property
+    def exclusive_converters(self) -> DataFrame:
+        return reports.exclusive_converters(self.sample)
+
+    @cached_property
+    def days_to_convert(self) -> DataFrame:
+        return reports.days_to_convert(self.journeys)
+
+    @cached_property
+    def cost_rollup(self) -> DataFrame:
+        return reports.cost_rollup(self.prepared_costs)
+
+    @cached_property
+    def scorecard(self) -> DataFrame:
+        return self._keep(
+            reports.scorecard(
+                self.reach,
+                self.exclusive_reach,
+                self.event_volumes,
+                self.last_click_rollup,
+                self.credit_rollup,
+                self.exclusive_converters,
+                self.days_to_convert,
+                self.cost_rollup,
+            )
+        )
+
+    @cached_property
+    def daily_performance(self) -> DataFrame:
+        return self._keep(reports.daily_performance(self.credited_touches, self.cube, self.prepared_costs))
+
+    def collapsed_paths(self, by: str = "sub_channel") -> DataFrame:
+        cache = self.__dict__.setdefault("_paths", {})
+        if by not in cache:
+            cache[by] = self._keep(paths.collapsed_paths(self.sample, by))
+        return cache[by]
+
+    @cached_property
+    def scale(self) -> tuple[int, int, int]:
+        """(audience, sampled users, sampled converters) for scaling sample counts up."""
+        users, conv = self.sample_totals
+        return self.audience, users, conv
+
+    def path_lengths(self, by: str = "channel") -> DataFrame:
+        return paths.path_length_report(self.sample, *self.scale, by=by)
+
     @cached_property
     def audience(self) -> int:
         """Distinct users of the journeys (used to scale sample counts back up)."""
@@ -216,3 +311,13 @@ def release_all() -> None:
     for study in _STUDIES.values():
         study.release()
     _STUDIES.clear()
+
+
+def cached_study(spark: SparkSession, data_dir: str, name: str, build) -> Study:
+    """A study variant built once per session by ``build()`` and cached under ``name``."""
+    key = (id(spark), data_dir, name)
+    study = _STUDIES.get(key)
+    if study is None or study.spark is not spark:
+        study = build()
+        _STUDIES[key] = study
+    return study
