@@ -42,6 +42,11 @@ def dated_between(start: dt.date, end: dt.date, column: str = "event_time") -> C
     return (F.col(column) >= _ts(start)) & (F.col(column) < _ts(end + dt.timedelta(days=1)))
 
 
+def logged_between(start: dt.date, end: dt.date, column: str = "log_date") -> Column:
+    """A date column in [start, end], compared with date literals so the filter prunes date partitions."""
+    return F.col(column).between(F.lit(start), F.lit(end))
+
+
 def union_touches(impressions: DataFrame, clicks: DataFrame, impression_keyword: str | None = None) -> DataFrame:
     """Clicks and impressions stacked with their ``kind``.
 
@@ -74,9 +79,7 @@ def scope_touches(
     def scoped(df: DataFrame) -> DataFrame:
         cond = identified_user("user_id") & dated_between(periods.warm_start, periods.main_end)
         if log_date_slack_days is not None:
-            cond = cond & dated_between(
-                periods.warm_start, periods.main_end + dt.timedelta(days=log_date_slack_days), "log_date"
-            )
+            cond = cond & logged_between(periods.warm_start, periods.main_end + dt.timedelta(days=log_date_slack_days))
         if advertiser_ids is not None:
             cond = cond & F.col("advertiser_id").isin(list(advertiser_ids))
         if campaign_ids is not None:
@@ -108,7 +111,11 @@ def resolve_activity_types(activity: DataFrame, categories: DataFrame) -> DataFr
 
 
 def select_conversions(
-    activity: DataFrame, categories: DataFrame, periods: Periods, conditions: Conditions = Conditions()
+    activity: DataFrame,
+    categories: DataFrame,
+    periods: Periods,
+    conditions: Conditions = Conditions(),
+    log_date_slack_days: int | None = None,
 ) -> DataFrame:
     """Activities of identified users from warm-up start to main end that meet every condition.
 
@@ -117,6 +124,8 @@ def select_conversions(
     under one ``conversion_id`` count once.
     """
     a = activity.filter(identified_user("user_id") & dated_between(periods.warm_start, periods.main_end))
+    if log_date_slack_days is not None:
+        a = a.filter(logged_between(periods.warm_start, periods.main_end + dt.timedelta(days=log_date_slack_days)))
     if conditions.activity_ids is not None:
         a = a.filter(F.col("activity_id").isin(list(conditions.activity_ids)))
     if conditions.ignore_event is not None:

@@ -207,29 +207,17 @@ def prior_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.prior_visitors(s.clicks(), s.activity(), s.periods)
 
 
-def _new_visitor_journeys(s: Study) -> DataFrame:
-    prior = cohorts.prior_visitors(s.clicks(), s.activity(), s.periods)
-    outcomes = cohorts.new_visitor_outcomes(s.clicks(), s.activity(), s.periods)
-    return cohorts.impression_cohort(s.mapped_touches, outcomes, prior)
-
-
-def _new_converter_journeys(s: Study) -> DataFrame:
-    prior = cohorts.prior_visitors(s.clicks(), s.activity(), s.periods)
-    outcomes = cohorts.first_outcomes(s.conversions, s.periods)
-    return cohorts.impression_cohort(s.mapped_touches, outcomes, prior)
-
-
 COHORT_OUT = ("touch_id", "user_id", "event_time", "channel", "sub_channel", "converted", "conv_time")
 
 
 def new_visitor_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impression journeys of first-time visitors; the outcome is a main-period click or visit."""
-    return _new_visitor_journeys(study_for(spark, data_dir)).select(*COHORT_OUT)
+    return study_for(spark, data_dir).new_visitor_cohort.select(*COHORT_OUT)
 
 
 def new_converter_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impression journeys of users new to the brand; the outcome is their first selected conversion."""
-    return _new_converter_journeys(study_for(spark, data_dir)).select(*COHORT_OUT)
+    return study_for(spark, data_dir).new_converter_cohort.select(*COHORT_OUT)
 
 
 def _variant(spark: SparkSession, data_dir: str, name: str, **tables: DataFrame) -> Study:
@@ -416,7 +404,7 @@ def credited_touches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credited_touches_even(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converter touches credited by the even rule: a feature's share split over its touches."""
-    return study_for(spark, data_dir).credited_even.select(*CREDIT_OUT)
+    return study_for(spark, data_dir).credited(rule="even").select(*CREDIT_OUT)
 
 
 # -- reports ------------------------------------------------------------------------------
@@ -686,3 +674,124 @@ def keyword_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     from pathcredit.sources.feeds import keyword_dimension as op
 
     return op(Tables(spark, data_dir)["search_keywords"])
+
+
+def hierarchy_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation of both hierarchy files: errors that stop a study run, and warnings."""
+    t = Tables(spark, data_dir)
+    return hierarchy.hierarchy_violations(t["placement_hierarchy"], t["keyword_hierarchy"])
+
+
+# -- jobs -------------------------------------------------------------------------------------------
+
+
+def _target(spark: SparkSession, name: str):
+    from pathcredit.plans.jobs import RunTarget
+    from pathcredit.sources.ingest import new_work_dir
+
+    return RunTarget(new_work_dir(spark, name), client="default", run_id="run")
+
+
+def journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole journey stage with the default study, written to a fresh run folder; returns the journeys."""
+    from pathcredit.plans import jobs
+
+    config = StudyConfig(late_days=7)
+    return jobs.journey_build_job(spark, Tables(spark, data_dir), config, _target(spark, "journey-build"))
+
+
+def keyword_journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword-routed, capped study run through a table store (here a Parquet folder store)."""
+    from pathcredit.plans import jobs
+    from pathcredit.sources.ingest import new_work_dir
+    from pathcredit.sources.warehouse import FolderStore
+
+    store = FolderStore(data_dir, out=new_work_dir(spark, "keyword-journey-build"))
+    return jobs.keyword_journey_build_job(spark, store, StudyConfig(mapping="keyword"), cap=TOUCH_CAP)
+
+
+def attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journey stage then attribution stage into one run folder; returns the credited touches."""
+    from pathcredit.plans import jobs
+
+    tables, config, target = Tables(spark, data_dir), StudyConfig(late_days=7), _target(spark, "attribution")
+    jobs.journey_build_job(spark, tables, config, target)
+    return jobs.attribution_job(spark, tables, config, target)
+
+
+def dashboard_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Journey, attribution and dashboard stages into one run folder; returns the dashboard manifest."""
+    from pathcredit.plans import jobs
+
+    tables, config, target = Tables(spark, data_dir), StudyConfig(late_days=7), _target(spark, "dashboard")
+    jobs.journey_build_job(spark, tables, config, target)
+    jobs.attribution_job(spark, tables, config, target)
+    return jobs.dashboard_datasets_job(spark, tables, config, target)
+
+
+def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stage output, report and coefficient table of a default run, saved per client and run id."""
+    from pathcredit.plans import jobs
+
+    tables, config, target = Tables(spark, data_dir), StudyConfig(late_days=7), _target(spark, "publish")
+    return jobs.publish_run_outputs(spark, tables, config, target)
+
+
+def new_visitor_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even-rule attribution of the new-visitor cohort as credited conversions at six levels."""
+    from pathcredit.plans import jobs
+
+    return jobs.new_visitor_attribution_job(
+        spark, Tables(spark, data_dir), StudyConfig(), _target(spark, "new-visitor-attribution")
+    )
+
+
+def media_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily media cost per channel and sub-channel from delivery data, also saved as a cost file."""
+    from pathcredit.plans import jobs
+    from pathcredit.sources.ingest import new_work_dir
+
+    return jobs.media_cost_job(spark, Tables(spark, data_dir), new_work_dir(spark, "media-cost") + "/costs.csv")
+
+
+def ingest_touch_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Touches of 2025-01-01 to 2025-04-30 loaded into a month-partitioned table; returns its rows."""
+    import datetime as dt
+
+    from pathcredit.sources import ingest
+
+    t = Tables(spark, data_dir)
+    path = ingest.new_work_dir(spark, "touch-table")
+    return ingest.ingest_touch_logs(
+        spark, t["ad_impressions"], t["ad_clicks"], dt.date(2025, 1, 1), dt.date(2025, 4, 30), path
+    )
+
+
+def stream_daily_channel_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily channel volumes maintained by a stream over the log files; returns the table it keeps."""
+    from pathcredit.sources.ingest import new_work_dir
+    from pathcredit.streaming import logs
+
+    work = new_work_dir(spark, "daily-volumes-stream")
+    volumes = logs.daily_channel_volumes_stream(
+        logs.log_stream(spark, data_dir, "ad_impressions"),
+        logs.log_stream(spark, data_dir, "ad_clicks"),
+        Tables(spark, data_dir)["placement_hierarchy"],
+    )
+    query = logs.start_daily_channel_volumes(volumes, f"{work}/table", f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/table").select("date", "channel", "sub_channel", "impressions", "clicks")
+
+
+def stream_touch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Touches appended by a stream to a month-partitioned table, exactly once; returns the table."""
+    from pathcredit.sources.ingest import new_work_dir
+    from pathcredit.streaming import logs
+
+    work = new_work_dir(spark, "touch-ingest-stream")
+    touches = logs.touch_ingest_stream(
+        logs.log_stream(spark, data_dir, "ad_impressions"), logs.log_stream(spark, data_dir, "ad_clicks")
+    )
+    query = logs.start_touch_ingest(touches, f"{work}/table", f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/table").select(*logs.INGEST_COLUMNS)

@@ -39,13 +39,23 @@ class Study:
         config: StudyConfig | None = None,
         persist: bool = True,
         journeys: DataFrame | None = None,
+        stages: dict[str, DataFrame] | None = None,
     ):
         self.tables = tables
         self.config = config or StudyConfig()
         self.persist = persist
         self._persisted: list[DataFrame] = []
+        given = dict(stages or {})
         if journeys is not None:
-            self.__dict__["journeys"] = self._keep(journeys)
+            given["journeys"] = journeys
+        for name, df in given.items():
+            if name not in self.STAGES:
+                raise ValueError(f"unknown stage {name!r}; known: {', '.join(self.STAGES)}")
+            self.__dict__[name] = df
+
+    # Stages that may be given precomputed, for example read back from a
+    # finished run, which also cuts the lineage there.
+    STAGES = ("conversions", "first_conversions", "user_revenue", "journeys", "sample", "feature_counts")
 
     # -- helpers ---------------------------------------------------------
     @property
@@ -85,7 +95,9 @@ class Study:
     @cached_property
     def scoped_touches(self) -> DataFrame:
         c = self.config
-        return cohorts.scope_touches(self.impressions(), self.clicks(), c.periods, c.advertiser_ids, c.campaign_ids)
+        return cohorts.scope_touches(
+            self.impressions(), self.clicks(), c.periods, c.advertiser_ids, c.campaign_ids, c.late_days
+        )
 
     def label(self, touches: DataFrame) -> DataFrame:
         c = self.config
@@ -107,7 +119,7 @@ class Study:
     @cached_property
     def conversions(self) -> DataFrame:
         return cohorts.select_conversions(
-            self.activity(), self._t("activity_categories"), self.periods, self.config.conditions
+            self.activity(), self._t("activity_categories"), self.periods, self.config.conditions, self.config.late_days
         )
 
     @cached_property
@@ -187,8 +199,13 @@ class Study:
         return attribution.touch_model_features(self.sample.filter("converted"), self.pools)
 
     def credited(
-        self, rule: str = "default", revenue_option: str = "revenue_per_conv", revenue_value: float = 0.0
+        self, rule: str | None = None, revenue_option: str | None = None, revenue_value: float | None = None
     ) -> DataFrame:
+        """Credited converter touches; options default to the configuration's."""
+        c = self.config
+        rule = c.credit_rule if rule is None else rule
+        revenue_option = c.revenue_option if revenue_option is None else revenue_option
+        revenue_value = c.revenue_value if revenue_value is None else revenue_value
         key = (rule, revenue_option, revenue_value)
         cache = self.__dict__.setdefault("_credited", {})
         if key not in cache:
@@ -201,6 +218,23 @@ class Study:
     def credited_touches(self) -> DataFrame:
         return self.credited()
 
+    # -- cohorts of new users ------------------------------------------------
+    @cached_property
+    def prior_visitors(self) -> DataFrame:
+        return cohorts.prior_visitors(self.clicks(), self.activity(), self.periods)
+
+    @cached_property
+    def new_visitor_cohort(self) -> DataFrame:
+        """Impression journeys of first-time visitors; outcome a main-period click or visit."""
+        outcomes = cohorts.new_visitor_outcomes(self.clicks(), self.activity(), self.periods)
+        return cohorts.impression_cohort(self.mapped_touches, outcomes, self.prior_visitors)
+
+    @cached_property
+    def new_converter_cohort(self) -> DataFrame:
+        """Impression journeys of users new to the brand; outcome their first selected conversion."""
+        outcomes = cohorts.first_outcomes(self.conversions, self.periods)
+        return cohorts.impression_cohort(self.mapped_touches, outcomes, self.prior_visitors)
+
     @cached_property
     def credited_even(self) -> DataFrame:
         return self.credited(rule="even")
