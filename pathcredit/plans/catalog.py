@@ -780,7 +780,7 @@ def stream_daily_channel_volumes(spark: SparkSession, data_dir: str) -> DataFram
     )
     query = logs.start_daily_channel_volumes(volumes, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/table").select("date", "channel", "sub_channel", "impressions", "clicks")
+    return logs.read_daily_channel_volumes(spark, f"{work}/table")
 
 
 def stream_touch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -794,4 +794,4 @@ def stream_touch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query = logs.start_touch_ingest(touches, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/table").select(*logs.INGEST_COLUMNS)
+    return logs.read_touch_ingest(spark, f"{work}/table")

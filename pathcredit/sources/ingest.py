@@ -80,7 +80,8 @@ def write_touch_table(touches: DataFrame, path: str) -> None:
 
 
 def read_touch_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TOUCH_TABLE_COLUMNS)
+    """The touch table; the month partition is read back as text (partition discovery would make it a number)."""
+    return spark.read.parquet(path).withColumn("month", F.col("month").cast("string")).select(*TOUCH_TABLE_COLUMNS)
 
 
 def ingest_touch_logs(

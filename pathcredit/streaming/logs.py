@@ -161,3 +161,15 @@ def start_touch_ingest(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
     return writer.start()
+
+
+def read_daily_channel_volumes(spark: SparkSession, table: str) -> DataFrame:
+    """The volume table kept by :func:`start_daily_channel_volumes`."""
+    return spark.read.parquet(table).select(
+        F.col("date").cast("date").alias("date"), "channel", "sub_channel", "impressions", "clicks"
+    )
+
+
+def read_touch_ingest(spark: SparkSession, table: str) -> DataFrame:
+    """The touch table kept by :func:`start_touch_ingest`, month read back as text."""
+    return spark.read.parquet(table).withColumn("month", F.col("month").cast("string")).select(*INGEST_COLUMNS)

@@ -79,7 +79,7 @@ def duck(folder: str):
 
 def _norm(v, digits: int):
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits)
+        return round(float(v), digits) + 0.0
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -87,23 +87,31 @@ def _norm(v, digits: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
+        return v.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
     return v
 
 
-def rows_of(records, columns, digits: int = 6):
+def rows_of(records, digits: int = 6):
     return sorted(
-        (tuple(_norm(r[c], digits) for c in columns) for r in records),
+        (tuple(_norm(x, digits) for x in r) for r in records),
         key=lambda t: tuple((x is None, str(x)) for x in t),
     )
 
 
 def assert_same(spark_df, duck_con, sql: str, digits: int = 6):
-    got_pdf = spark_df.toPandas()
+    """Same columns (by name, in order) and the same multiset of rows, doubles rounded."""
     columns = list(spark_df.columns)
-    exp = duck_con.execute(sql).fetchdf()
-    assert list(exp.columns) == columns, (list(exp.columns), columns)
-    got = rows_of(got_pdf.astype(object).where(got_pdf.notna(), None).to_dict("records"), columns, digits)
-    want = rows_of(exp.astype(object).where(exp.notna(), None).to_dict("records"), columns, digits)
+    cur = duck_con.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert names == columns, (names, columns)
+    want = rows_of(cur.fetchall(), digits)
+    got = rows_of([tuple(r) for r in spark_df.collect()], digits)
     assert len(got) == len(want), (len(got), len(want))
-    assert got == want
+    for g, w in zip(got, want):
+        assert g == w, (g, w)
