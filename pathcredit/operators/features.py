@@ -28,8 +28,12 @@ def touch_counts(sample: DataFrame) -> DataFrame:
 
 
 def feature_list(counts: DataFrame, column: str = "feature") -> list[str]:
-    """Sorted distinct features (a bounded vocabulary)."""
-    return sorted(r[0] for r in counts.select(column).distinct().collect())
+    """Sorted distinct non-null features (a bounded vocabulary).
+
+    A touch whose sub-channel label is null has a null feature; it has no
+    column in the model and counts as absent there.
+    """
+    return sorted(r[0] for r in counts.select(column).distinct().collect() if r[0] is not None)
 
 
 def label_features(counts: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -40,8 +44,9 @@ def label_features(counts: DataFrame, features: list[str] | None = None) -> Data
     product is planned.
     """
     features = feature_list(counts) if features is None else features
+    named = F.when(F.col("feature").isNotNull(), F.struct("feature", "n"))
     per_user = counts.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "n"))).alias("_m"), F.max("conv").alias("conv")
+        F.map_from_entries(F.collect_list(named)).alias("_m"), F.max("conv").alias("conv")
     )
     grid = F.array(*[F.lit(f) for f in features]) if features else F.array().cast("array<string>")
     return per_user.select(

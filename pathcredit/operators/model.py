@@ -3,8 +3,12 @@
 The fit is Spark ML's ``LogisticRegression`` with ``regParam=0`` and lower
 bounds on the coefficients, which it solves with bounded L-BFGS over the
 distributed rows.  Long features are pivoted to one column per model feature
-(the list is the bounded feature vocabulary) and assembled into a vector.
-The deviance is recomputed from the estimates with a distributed aggregate.
+(the list is the bounded feature vocabulary).  Users with the same counts and
+label contribute identical terms to the likelihood, so they are collapsed
+into one row with a weight before the fit: counts are small capped integers,
+so the distinct rows are far fewer than users and every solver pass reads
+only those.  The deviance is recomputed from the estimates with a
+distributed aggregate over all users.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.columns import IMPRESSION_SUFFIX
+from pathcredit.operators.features import feature_list
 from pathcredit.functions.joins import broadcast_bounded
 
 INTERCEPT = "(Intercept)"
@@ -52,7 +57,7 @@ def fit_conversion_model(
     features: DataFrame,
     gateway_sub_channels=(),
     max_iter: int = 500,
-    tol: float = 1e-12,
+    tol: float = 1e-10,
     feature_names: list[str] | None = None,
 ) -> DataFrame:
     """Fit and return ``term, estimate, deviance`` (intercept first, then each model feature).
@@ -66,7 +71,7 @@ def fit_conversion_model(
     if len(classes) < 2:
         raise OneClassError("the model sample holds only one class; a logistic fit needs converters and non-converters")
     names = (
-        sorted(r[0] for r in features.select("model_feature").distinct().collect())
+        feature_list(features, "model_feature")
         if feature_names is None
         else list(feature_names)
     )
@@ -81,12 +86,15 @@ def fit_conversion_model(
         .fillna(0, subset=cols)
         .withColumn("label", F.col("conv").cast("double"))
     )
+    # Identical (counts, label) rows collapse into one weighted row.
+    wide = wide.groupBy(*cols, "label").agg(F.count("*").cast("double").alias("weight"))
     estimates: dict[str, float] = {}
     if cols:
         assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)
         lr = LogisticRegression(
             featuresCol="features",
             labelCol="label",
+            weightCol="weight",
             family="binomial",
             regParam=0.0,
             elasticNetParam=0.0,
@@ -100,7 +108,7 @@ def fit_conversion_model(
         for n, v in zip(fit_names, model.coefficients.toArray()):
             estimates[n] = float(v)
     else:
-        rate = wide.agg(F.avg("label")).first()[0]
+        rate = wide.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
         import math
 
         estimates[INTERCEPT] = math.log(rate / (1 - rate))
