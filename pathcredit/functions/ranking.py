@@ -69,7 +69,10 @@ def exact_quantiles(
     sorted whole, so a key holding most rows costs no more than its buckets.
     """
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    v = df.select(F.col(key).alias("_k"), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    # The key is wrapped in a struct, which is never null, so a null key is an ordinary group in every join.
+    v = df.select(F.struct(F.col(key).alias("k")).alias("_k"), F.col(value).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull()
+    )
     v = v.withColumn("_b", F.floor(F.col("_v") / F.lit(float(width))).cast("long"))
     hist = v.groupBy("_k", "_b").agg(F.count("*").alias("_cnt"))
     by_key = Window.partitionBy("_k")
@@ -110,7 +113,7 @@ def exact_quantiles(
     return q.groupBy("_k").agg(
         *[F.max(F.when(F.col("_q.i") == i, F.col("_val"))).alias(nm) for i, nm in enumerate(names)],
         F.max("_n").cast("bigint").alias("n"),
-    ).withColumnRenamed("_k", key)
+    ).select(F.col("_k.k").alias(key), *names, "n")
 
 
 def label_list(df: DataFrame, column: str) -> list:

@@ -160,8 +160,12 @@ def frequency_response_by_period(sample: DataFrame, by: str = "channel", period:
     else:
         users = peaks.groupBy("label", "frequency").agg(F.count("*").cast("bigint").alias("users"))
     conv = peaks.filter("_conv").groupBy("label", "frequency").agg(F.count("*").cast("bigint").alias("converters"))
-    g = users.join(conv, ["label", "frequency"], "left").withColumn(
-        "converters", F.coalesce("converters", F.lit(0)).cast("bigint")
+    # Union and aggregate rather than a join, so a null label keeps its converters.
+    g = (
+        users.unionByName(conv, allowMissingColumns=True)
+        .groupBy("label", "frequency")
+        .agg(F.sum("users").cast("bigint").alias("users"), F.coalesce(F.sum("converters"), F.lit(0)).cast("bigint").alias("converters"))
+        .filter(F.col("users").isNotNull())
     )
     return _response(g)
 
@@ -169,10 +173,10 @@ def frequency_response_by_period(sample: DataFrame, by: str = "channel", period:
 def frequency_cost(response: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Cost per interaction of each channel (level ``1_c``) and the cost of each frequency row."""
     cpi = scorecard.filter(F.col("level") == "1_c").select(
-        F.col("channel").alias("label"),
+        F.col("channel").alias("_label"),
         _ratio(F.col("media_cost"), (F.col("impressions") + F.col("clicks")).cast("double")).alias("cpi"),
     )
-    return response.join(cpi, "label", "left").select(
+    return response.join(F.broadcast(cpi), response.label.eqNullSafe(cpi._label), "left").select(
         "label", "frequency", "users", "cpi", (F.col("users") * F.col("frequency") * F.col("cpi")).alias("cost")
     )
 
@@ -188,13 +192,19 @@ def funnel_position(sample: DataFrame, by: str = "channel") -> DataFrame:
     rows = path_rows(sample, by)
     key = F.struct(*[F.col(c) for c in ORDER], F.col("label"))
     ends = rows.groupBy("user_id").agg(F.min(key).alias("_f"), F.max(key).alias("_l"), F.count("*").alias("_n"))
-    firsts = ends.filter(F.col("_n") > 1).groupBy(F.col("_f.label").alias("label")).agg(F.count("*").alias("_first"))
-    lasts = ends.groupBy(F.col("_l.label").alias("label")).agg(F.count("*").alias("_last"))
-    totals = rows.groupBy("label").agg(F.count("*").alias("total"))
+    # One union and one aggregate: null labels group together, with no join.
+    firsts = ends.filter(F.col("_n") > 1).select(F.col("_f.label").alias("label"), F.lit(1).alias("_first"))
+    lasts = ends.select(F.col("_l.label").alias("label"), F.lit(1).alias("_last"))
+    every = rows.select("label", F.lit(1).alias("_row"))
     t = (
-        totals.join(firsts, "label", "left")
-        .join(lasts, "label", "left")
-        .fillna(0, subset=["_first", "_last"])
+        every.unionByName(firsts, allowMissingColumns=True)
+        .unionByName(lasts, allowMissingColumns=True)
+        .groupBy("label")
+        .agg(
+            F.coalesce(F.sum("_row"), F.lit(0)).alias("total"),
+            F.coalesce(F.sum("_first"), F.lit(0)).alias("_first"),
+            F.coalesce(F.sum("_last"), F.lit(0)).alias("_last"),
+        )
         .withColumn("_mid", F.col("total") - F.col("_first") - F.col("_last"))
     )
     mean = F.col("total").cast("double") / F.lit(3.0)

@@ -104,7 +104,7 @@ last_click AS (
 ),
 first_touch AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time, touch_id, channel, sub_channel) AS rn
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time, touch_id, channel NULLS FIRST, sub_channel NULLS FIRST) AS rn
     FROM journeys WHERE converted) WHERE rn = 1
 ),
 costs AS (

@@ -1,13 +1,21 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with reference SQL returns the same rows as DuckDB over the same tables.
+
+Run over the sf0.01 tables and over the small tables with nulls, repeated
+rows and repeated keys.
+"""
+
+import os
 
 import pytest
 
 from pathcredit.plans import catalog
 from pathcredit.plans.reference_sql import reference_names, reference_sql
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, data_root, duck
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_names())
-def test_matches_reference(spark, sf001, name):
-    df = getattr(catalog, name)(spark, sf001)
-    assert_same(df, duck(sf001), reference_sql(name))
+def test_matches_reference(spark, folder, name):
+    path = os.path.join(data_root(), folder)
+    df = getattr(catalog, name)(spark, path)
+    assert_same(df, duck(path), reference_sql(name))
