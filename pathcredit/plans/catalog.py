@@ -795,3 +795,36 @@ def stream_touch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     query = logs.start_touch_ingest(touches, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return logs.read_touch_ingest(spark, f"{work}/table")
+
+
+# -- options of the reports used by other study variants ----------------------------------------------
+
+
+def last_click_derived_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last-click conversions read from the path (latest click, else impression) at six levels by conversion period."""
+    return reports.last_click_rollup(journey_ops.last_click_derived(study_for(spark, data_dir).journeys))
+
+
+def browser_activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity cube keyed by browser instead of operating system."""
+    return reports.activity_cube(study_for(spark, data_dir).journeys, device="browser")
+
+
+def browser_daypart_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volumes and conversions by browser, weekday, hour and daypart."""
+    s = study_for(spark, data_dir)
+    return reports.daypart_activity(s.journeys, s.converter_profile, device="browser")
+
+
+def multi_city_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and converter touches per sub-channel by the user's number of distinct cities."""
+    return reports.multi_device_distribution(study_for(spark, data_dir).journeys, "city")
+
+
+def new_converter_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even-rule attribution of the new-converter cohort as credited conversions at six levels."""
+    from pathcredit.plans import jobs
+
+    return jobs.new_visitor_attribution_job(
+        spark, Tables(spark, data_dir), StudyConfig(), _target(spark, "new-converter-attribution"), cohort="new_converter"
+    )
