@@ -36,6 +36,15 @@ def touched_users(touches: DataFrame) -> DataFrame:
     return touches.select("user_id").distinct()
 
 
+def first_touch_times(touches: DataFrame) -> DataFrame:
+    """``user_id, _first_touch``: each touched user's earliest touch time.
+
+    One aggregate, combined map-side, that serves both as the set of touched
+    users and as the converter test (a touch before the conversion).
+    """
+    return touches.groupBy("user_id").agg(F.min("event_time").alias("_first_touch"))
+
+
 def first_conversions(
     conversions: DataFrame,
     touches: DataFrame,
@@ -52,7 +61,8 @@ def first_conversions(
     revenue, placement, keyword, OS and browser.
     """
     c = conversions.filter(dated_between(periods.main_start, periods.main_end))
-    c = c.join(warmup_users, "user_id", "left_anti").join(touched_users(touches), "user_id", "left_semi")
+    touched = touches if touches.columns == ["user_id", "_first_touch"] else touched_users(touches)
+    c = c.join(warmup_users, "user_id", "left_anti").join(touched.select("user_id"), "user_id", "left_semi")
     if how == "inner":
         if hierarchy is None:
             raise ValueError("inner mode needs the placement hierarchy")
@@ -85,13 +95,14 @@ def user_revenue(first: DataFrame, conversions: DataFrame, periods: Periods) ->
     )
 
 
-def converters(touches: DataFrame, first: DataFrame) -> DataFrame:
+def converters(touches: DataFrame, first: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Users with a touch strictly before their first conversion: ``user_id, conv_time, conversion_id``.
 
     Only the per-user earliest touch time is needed, an aggregate with a
     map-side combine, so this never joins the touches themselves.
+    ``earliest`` may pass :func:`first_touch_times` computed already.
     """
-    earliest = touches.groupBy("user_id").agg(F.min("event_time").alias("_first_touch"))
+    earliest = first_touch_times(touches) if earliest is None else earliest
     return (
         first.select("user_id", "conv_time", "conversion_id")
         .join(earliest, "user_id", "inner")
@@ -106,7 +117,7 @@ def converter_touches(touches: DataFrame, first: DataFrame) -> DataFrame:
     return touches.join(f, "user_id", "inner").filter(F.col("event_time") < F.col("conv_time"))
 
 
-def build_journeys(touches: DataFrame, first: DataFrame) -> DataFrame:
+def build_journeys(touches: DataFrame, first: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
     """Converters' touches before conversion and every touch of everyone else.
 
     ``first`` needs ``user_id`` and ``conv_time`` (``conversion_id`` is carried
@@ -116,7 +127,7 @@ def build_journeys(touches: DataFrame, first: DataFrame) -> DataFrame:
     """
     if "conversion_id" not in first.columns:
         first = first.withColumn("conversion_id", F.lit(None).cast("bigint"))
-    conv = converters(touches, first).withColumn("converted", F.lit(True))
+    conv = converters(touches, first, earliest).withColumn("converted", F.lit(True))
     joined = touches.join(conv, "user_id", "left")
     converted = F.coalesce(F.col("converted"), F.lit(False))
     return (

@@ -118,8 +118,11 @@ class Study:
 
     @cached_property
     def conversions(self) -> DataFrame:
-        return cohorts.select_conversions(
-            self.activity(), self._t("activity_categories"), self.periods, self.config.conditions, self.config.late_days
+        """Selected conversions; persisted, since warm-up, first conversion and revenue all read them."""
+        return self._keep(
+            cohorts.select_conversions(
+                self.activity(), self._t("activity_categories"), self.periods, self.config.conditions, self.config.late_days
+            )
         )
 
     @cached_property
@@ -132,11 +135,18 @@ class Study:
         """Mapped touches less warm-up converters."""
         return self.mapped_touches.join(self.warmup_converters, "user_id", "left_anti")
 
+    @cached_property
+    def first_touch_times(self) -> DataFrame:
+        """Each study user's earliest touch: the touched users and the converter test in one aggregate."""
+        return journeys.first_touch_times(self.study_touches)
+
     @cached_property
     def first_conversions(self) -> DataFrame:
+        # Warm-up converters are excluded anyway, so the touched users can come
+        # from the study touches' per-user aggregate.
         return journeys.first_conversions(
             self.conversions,
-            self.mapped_touches,
+            self.first_touch_times,
             self.warmup_converters,
             self.periods,
             self.config.how,
@@ -153,7 +163,8 @@ class Study:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        return self._keep(journeys.build_journeys(self.study_touches, self.first_conversions))
+        """Persisted: every report reads the journeys."""
+        return self._keep(journeys.build_journeys(self.study_touches, self.first_conversions, self.first_touch_times))
 
     @cached_property
     def converter_profile(self) -> DataFrame:
