@@ -69,9 +69,13 @@ def touch_table(impressions: DataFrame, clicks: DataFrame, start: dt.date, end:
 
 
 def write_touch_table(touches: DataFrame, path: str) -> None:
-    """Write (or replace the written months of) a month-partitioned touch table."""
+    """Write (or replace the written months of) a month-partitioned touch table.
+
+    Every task writes its own rows, sorted by month so it opens one file per
+    month; no month is funnelled into a single task.
+    """
     (
-        touches.repartition("month")
+        touches.sortWithinPartitions("month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

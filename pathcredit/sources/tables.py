@@ -33,6 +33,39 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def read_logs(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    start=None,
+    end=None,
+    late_days: int = 0,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Read one log with its declared schema, optionally only the files of a date window.
+
+    ``fmt`` is ``'parquet'`` or ``'tsv'`` (tab-separated text with ``\\N`` as
+    null, no header).  With ``start``/``end``, rows are limited to
+    ``log_date`` in [start, end + late_days]; on a table partitioned by
+    ``log_date`` the filter prunes whole folders, and lines that arrive up to
+    ``late_days`` after the window still count.
+    """
+    schema = SCHEMAS[name]
+    if fmt == "tsv":
+        df = spark.read.schema(schema).option("sep", "\t").option("nullValue", "\\N").option("header", False).csv(path)
+    elif fmt == "parquet":
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        raise ValueError("fmt must be 'parquet' or 'tsv'")
+    df = df.select(*[F.col(f.name) for f in schema.fields])
+    if start is not None and end is not None:
+        import datetime as dt
+
+        last = end + dt.timedelta(days=late_days)
+        df = df.filter(F.col("log_date").between(F.lit(start), F.lit(last)))
+    return df
+
+
 class Tables:
     """Lazily read tables of one data folder, with optional overrides."""
 

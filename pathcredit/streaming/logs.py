@@ -97,7 +97,7 @@ def _merge_volumes(table: str):
             keep = old.join(dates, "date", "left_semi").join(batch.select(*VOLUME_KEYS), list(VOLUME_KEYS), "left_anti")
             merged = batch.unionByName(keep.select(*batch.columns)).checkpoint(eager=True)
         (
-            merged.repartition("date")
+            merged.sortWithinPartitions("date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("date")

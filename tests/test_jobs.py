@@ -142,3 +142,15 @@ def test_scan_pushdown_and_no_python_udfs(spark, sf001):
     for name in ("journeys", "scorecard", "collapsed_paths", "time_to_convert_quantiles", "credited_touches"):
         text = getattr(catalog, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in text, name
+
+
+def test_tab_separated_logs_read_with_null_marker(spark, sf0001):
+    from pathcredit.sources.tables import read_logs
+
+    folder = tempfile.mkdtemp(prefix="tsv-")
+    clicks = Tables(spark, sf0001)["ad_clicks"]
+    clicks.write.option("sep", "\t").option("nullValue", "\\N").csv(f"{folder}/clicks")
+    back = read_logs(spark, f"{folder}/clicks", "ad_clicks", fmt="tsv")
+    assert back.exceptAll(clicks).count() == 0 and clicks.exceptAll(back).count() == 0
+    window = read_logs(spark, f"{folder}/clicks", "ad_clicks", dt.date(2025, 3, 1), dt.date(2025, 3, 31), late_days=4, fmt="tsv")
+    assert window.filter((F.col("log_date") < "2025-03-01") | (F.col("log_date") > "2025-04-04")).count() == 0
