@@ -5,10 +5,12 @@ channel, sub-channel).
 
 Finding where a user's label changes needs the previous touch in that order.
 Instead of one window over all of a user's touches, which would sort a
-crawler's whole history in one task, touches are cut into (user, hour)
+crawler's whole history in one task, touches are cut into (user, minute)
 chunks: each chunk is ordered on its own, and the last label of the previous
-non-empty chunk comes from a small per-chunk table.  Only the run starts, the
-collapsed path itself, are gathered per user.
+non-empty chunk comes from a per-chunk table whose windows hold one row per
+chunk.  Positions along the collapsed path come the same way, from running
+counts of run starts per chunk, so steps of a path are found without
+gathering the path.  Only the reports that return the path itself gather it.
 
 Reports that need only a user's length, first or last touch or set of labels
 use aggregates instead of paths, so they never build an array.
@@ -55,11 +57,12 @@ def mark_run_starts(rows: DataFrame) -> DataFrame:
     """Adds ``_start``: the row's label differs from the previous row's label of the same user.
 
     The first row of a user always starts a run.  Windows run per
-    (user, hour chunk); the previous chunk's last label comes from a per-chunk
-    aggregate and a window over chunks, whose rows per user are bounded by the
-    hours of the study.
+    (user, minute chunk); the previous chunk's last label comes from a
+    per-chunk aggregate and a window over chunks, whose rows per user are
+    bounded by the minutes of the study.  ``_chunk`` is kept for callers
+    that number the runs.
     """
-    rows = rows.withColumn("_chunk", F.date_trunc("hour", F.col("event_time")))
+    rows = rows.withColumn("_chunk", F.date_trunc("minute", F.col("event_time")))
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*ORDER)
     rows = rows.withColumn("_prev", F.lag("label").over(in_chunk)).withColumn(
         "_first", F.row_number().over(in_chunk) == 1
@@ -75,13 +78,33 @@ def mark_run_starts(rows: DataFrame) -> DataFrame:
         F.col("_first"),
         F.col("_first_chunk") | ~F.col("label").eqNullSafe(F.col("_prev_chunk_label")),
     ).otherwise(~F.col("label").eqNullSafe(F.col("_prev")))
-    return joined.withColumn("_start", start).drop("_chunk", "_prev", "_first", "_prev_chunk_label", "_first_chunk")
+    return joined.withColumn("_start", start).drop("_prev", "_first", "_prev_chunk_label", "_first_chunk")
+
+
+def path_positions(sample: DataFrame, by: str = "sub_channel") -> DataFrame:
+    """The collapsed path in long form: ``user_id, position, label, converted``, position 1 oldest.
+
+    A run start's position is the number of run starts before it in the
+    user's touch order plus one: run starts are counted per chunk, chunk
+    offsets are running sums over the user's chunks (one row per chunk), and
+    starts are numbered inside their chunk.  No user's path is gathered.
+    """
+    starts = mark_run_starts(path_rows(sample, by)).filter("_start")
+    per_chunk = starts.groupBy("user_id", "_chunk").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*ORDER)
+    return (
+        starts.join(offsets.select("user_id", "_chunk", "_off"), ["user_id", "_chunk"], "inner")
+        .withColumn("position", (F.col("_off") + F.row_number().over(in_chunk)).cast("int"))
+        .select("user_id", "position", "label", "converted")
+    )
 
 
 def collapsed_paths(sample: DataFrame, by: str = "sub_channel") -> DataFrame:
     """One row per user: labels oldest first with consecutive repeats merged, raw length, last touch."""
     rows = path_rows(sample, by)
-    starts = mark_run_starts(rows).filter("_start")
+    starts = mark_run_starts(rows).filter("_start").drop("_chunk")
     paths = starts.groupBy("user_id").agg(F.array_sort(F.collect_list(_order_key("label"))).alias("_p"))
     stats = rows.groupBy("user_id").agg(
         F.count("*").cast("bigint").alias("length"),
@@ -135,12 +158,21 @@ def path_performance(paths: DataFrame, population: int, sampled: int, sampled_co
     return ranked.select("path", "users", "conversions", "scaled_users", "rate", "mean_length", "rank")
 
 
-def path_steps(paths: DataFrame, steps: int = STEPS) -> DataFrame:
-    """The first ``steps`` labels of each collapsed path as columns, padded with ``'_'``."""
-    return paths.select(
+def path_steps(positions: DataFrame, steps: int = STEPS) -> DataFrame:
+    """The first ``steps`` labels of each collapsed path as columns, padded with ``'_'``.
+
+    Built from :func:`path_positions`: only positions up to ``steps`` are
+    kept, so each user contributes at most ``steps`` rows to the pivot.
+    """
+    first = positions.filter(F.col("position") <= steps)
+    wide = first.groupBy("user_id").agg(
+        F.max("converted").alias("converted"),
+        *[F.max(F.when(F.col("position") == k, F.struct(F.col("label").alias("v")))).alias(f"_s{k}") for k in range(1, steps + 1)],
+    )
+    return wide.select(
         "user_id",
         "converted",
-        *[F.coalesce(F.get(F.col("path"), k - 1), F.lit(PAD)).alias(f"step_{k}") for k in range(1, steps + 1)],
+        *[F.when(F.col(f"_s{k}").isNull(), F.lit(PAD)).otherwise(F.col(f"_s{k}.v")).alias(f"step_{k}") for k in range(1, steps + 1)],
     )
 
 

@@ -539,7 +539,7 @@ def path_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 steps of each collapsed path as padded columns."""
-    return paths.path_steps(study_for(spark, data_dir).collapsed_paths("sub_channel"))
+    return paths.path_steps(paths.path_positions(study_for(spark, data_dir).sample, "sub_channel"))
 
 
 def path_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -828,3 +828,8 @@ def new_converter_attribution_job(spark: SparkSession, data_dir: str) -> DataFra
     return jobs.new_visitor_attribution_job(
         spark, Tables(spark, data_dir), StudyConfig(), _target(spark, "new-converter-attribution"), cohort="new_converter"
     )
+
+
+def path_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sampled user's collapsed sub-channel path in long form: one row per step with its position."""
+    return paths.path_positions(study_for(spark, data_dir).sample, "sub_channel")

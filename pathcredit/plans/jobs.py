@@ -175,7 +175,7 @@ def attribution_job(spark: SparkSession, tables: Tables, config: StudyConfig, ta
             "daypart_activity": reports.daypart_activity(study.journeys, study.converter_profile),
             "collapsed_paths": collapsed,
             "path_performance": paths.path_performance(collapsed, *study.scale),
-            "path_steps": paths.path_steps(collapsed),
+            "path_steps": paths.path_steps(paths.path_positions(study.sample, "sub_channel")),
             "path_lengths": study.path_lengths("channel"),
             "reallocation_matrix": paths.reallocation_matrix(credited, study.last_click_recorded, "sub_channel"),
             "first_touch_lags": paths.first_touch_lags(study.journeys, "sub_channel"),

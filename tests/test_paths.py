@@ -69,8 +69,21 @@ def test_collapsed_and_full_paths(spark):
 
 def test_path_steps_pad(spark):
     df = spark.createDataFrame(_rows(), SCHEMA)
-    steps = {r["user_id"]: r for r in paths.path_steps(paths.collapsed_paths(df)).collect()}
+    steps = {r["user_id"]: r for r in paths.path_steps(paths.path_positions(df)).collect()}
     assert steps["b"]["step_1"] == "X" and steps["b"]["step_2"] == "_" and steps["b"]["step_20"] == "_"
+    # A null label is a step of its own, not padding.
+    assert steps["c"]["step_1"] is None and steps["c"]["step_2"] == "X" and steps["c"]["step_3"] == "_"
+
+
+def test_path_positions_match_collapsed_paths(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    want = _brute(rows)
+    got = {}
+    for r in paths.path_positions(df).collect():
+        got.setdefault(r["user_id"], {})[r["position"]] = r["label"]
+    for user, (collapsed, *_rest) in want.items():
+        assert [got[user][k] for k in range(1, len(got[user]) + 1)] == collapsed, user
 
 
 def test_global_row_number_matches_sort(spark):
