@@ -128,7 +128,10 @@ def build_journeys(touches: DataFrame, first: DataFrame, earliest: DataFrame | N
     if "conversion_id" not in first.columns:
         first = first.withColumn("conversion_id", F.lit(None).cast("bigint"))
     conv = converters(touches, first, earliest).withColumn("converted", F.lit(True))
-    joined = touches.join(conv, "user_id", "left")
+    # Converters are a small share of users: broadcast behind a row bound, so
+    # the touches are not shuffled by user (and a crawler's rows not gathered)
+    # for this join; beyond the bound the planner shuffles with skew splitting.
+    joined = touches.join(broadcast_bounded(conv), "user_id", "left")
     converted = F.coalesce(F.col("converted"), F.lit(False))
     return (
         joined.withColumn("converted", converted)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
+from pathcredit.functions.joins import broadcast_bounded
 from pathcredit.operators import attribution, channels, cohorts, features, journeys, model, paths, reports, sampling
 from pathcredit.sources.tables import Tables
 
@@ -132,8 +133,8 @@ class Study:
     # -- journeys --------------------------------------------------------
     @cached_property
     def study_touches(self) -> DataFrame:
-        """Mapped touches less warm-up converters."""
-        return self.mapped_touches.join(self.warmup_converters, "user_id", "left_anti")
+        """Mapped touches less warm-up converters (a bounded broadcast of the few warm-up converters)."""
+        return self.mapped_touches.join(broadcast_bounded(self.warmup_converters), "user_id", "left_anti")
 
     @cached_property
     def first_touch_times(self) -> DataFrame:
