@@ -43,6 +43,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
@@ -51,6 +52,15 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def release_studies():
+    """Drop the studies a test module persisted, so the session's memory does not grow with the suite."""
+    yield
+    from pathcredit.plans.study import release_all
+
+    release_all()
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
