@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pathcredit.functions.columns import CLICK_SUFFIX, IMPRESSION_SUFFIX, feature_name
 from pathcredit.functions.joins import broadcast_bounded
 from pathcredit.operators.journeys import add_calendar
-from pathcredit.operators.model import INTERCEPT
+from pathcredit.operators.model import INTERCEPT, intercept
 
 SCORE_CAP = 100.0
 
@@ -29,13 +29,12 @@ def removal_effect(features: DataFrame, coefficients: DataFrame) -> DataFrame:
     b = coefficients.filter(F.col("term") != INTERCEPT).select(
         F.col("term").alias("model_feature"), F.col("estimate").alias("_b")
     )
-    b0 = coefficients.filter(F.col("term") == INTERCEPT).select(F.col("estimate").alias("_b0"))
+    b0 = intercept(coefficients)
     user = Window.partitionBy("user_id")
     conv = features.filter(F.col("conv") == 1)
-    # b0 is a one-row table, broadcast to every row.
     with_c = (
         conv.join(broadcast_bounded(b), "model_feature", "left")
-        .join(F.broadcast(b0), how="inner")
+        .withColumn("_b0", F.lit(b0))
         .withColumn("_c", F.coalesce(F.col("_b"), F.lit(0.0)) * F.col("x"))
     )
     z = F.least(F.sum("_c").over(user), F.lit(SCORE_CAP)) + F.col("_b0")

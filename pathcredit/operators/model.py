@@ -42,16 +42,23 @@ def deviance(features: DataFrame, coefficients: DataFrame) -> DataFrame:
     b = coefficients.filter(F.col("term") != INTERCEPT).select(
         F.col("term").alias("model_feature"), F.col("estimate").alias("_b")
     )
-    b0 = coefficients.filter(F.col("term") == INTERCEPT).select(F.col("estimate").alias("_b0"))
+    b0 = intercept(coefficients)
     per_user = (
         features.join(broadcast_bounded(b), "model_feature", "left")
         .groupBy("user_id")
         .agg(F.sum(F.coalesce(F.col("_b"), F.lit(0.0)) * F.col("x")).alias("_s"), F.max("conv").alias("conv"))
     )
-    # b0 is a one-row table: the join pairs each user with that row.
-    z = F.col("_s") + F.col("_b0")
+    z = F.col("_s") + F.lit(b0)
     loss = F.when(F.col("conv") == 1, _softplus(-z)).otherwise(_softplus(z))
-    return per_user.join(F.broadcast(b0), how="inner").agg((F.lit(2.0) * F.sum(loss)).alias("deviance"))
+    return per_user.agg((F.lit(2.0) * F.sum(loss)).alias("deviance"))
+
+
+def intercept(coefficients: DataFrame) -> float:
+    """The fitted intercept, a scalar read from the coefficient table."""
+    row = coefficients.filter(F.col("term") == INTERCEPT).select("estimate").first()
+    if row is None:
+        raise ValueError("the coefficient table has no intercept")
+    return float(row[0])
 
 
 def fit_conversion_model(

@@ -106,8 +106,9 @@ def sample_counts(journeys: DataFrame, sample: DataFrame) -> DataFrame:
 
     t = counts(journeys, "total")
     s = counts(sample, "sampled")
-    # Both sides are single-row aggregates, so this join pairs one row with one row.
-    return t.join(s, how="inner").select(
+    # Two one-row aggregates combined by a union and one more aggregate, without a join.
+    both = t.unionByName(s, allowMissingColumns=True)
+    return both.agg(*[F.max(c).cast("bigint").alias(c) for c in t.columns + s.columns]).select(
         "total_converters",
         "sampled_converters",
         "total_non_converters",
