@@ -176,6 +176,7 @@ def frequency_cost(response: DataFrame, scorecard: DataFrame) -> DataFrame:
         F.col("channel").alias("_label"),
         _ratio(F.col("media_cost"), (F.col("impressions") + F.col("clicks")).cast("double")).alias("cpi"),
     )
+    # One row per channel of the scorecard: bounded by the hierarchy's channels.
     return response.join(F.broadcast(cpi), response.label.eqNullSafe(cpi._label), "left").select(
         "label", "frequency", "users", "cpi", (F.col("users") * F.col("frequency") * F.col("cpi")).alias("cost")
     )

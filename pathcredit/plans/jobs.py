@@ -263,11 +263,12 @@ def media_cost_job(spark: SparkSession, tables: Tables, cost_file: str) -> DataF
     """Daily media cost per channel and sub-channel from delivery data, also saved as a cost file.
 
     The cost file is CSV with a header and ``dd/MM/yyyy`` dates, the layout
-    that :func:`~pathcredit.operators.reports.prepare_costs` reads.
+    that :func:`~pathcredit.operators.reports.prepare_costs` reads.  It must
+    not exist yet: the job never replaces a file it did not make.
     """
     spend = reports.delivered_spend(tables["placement_delivery"], with_volumes=True)
     media = reports.media_cost(spend, tables["placement_hierarchy"])
-    reports.as_cost_file(media).write.mode("overwrite").option("header", True).csv(cost_file)
+    reports.as_cost_file(media).write.mode("errorifexists").option("header", True).csv(cost_file)
     return media
 
 
