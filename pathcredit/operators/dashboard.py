@@ -145,7 +145,7 @@ def _period(period: str) -> Column:
     raise ValueError("period must be 'day', 'week' or 'month'")
 
 
-def frequency_response_by_period(sample: DataFrame, by: str = "channel", period: str = "week") -> DataFrame:
+def frequency_response_by_period(sample: DataFrame, by: str = "channel", period: str = "day") -> DataFrame:
     """Frequency response per touch period; converters counted once at their peak period count.
 
     By channel, the denominators count (user, period) pairs at each count; by

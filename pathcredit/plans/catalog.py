@@ -608,8 +608,8 @@ def frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequency_response_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly frequency response per channel, converters at their peak week."""
-    return dashboard.frequency_response_by_period(study_for(spark, data_dir).sample, "channel", "week")
+    """Daily frequency response per channel, converters at their peak day."""
+    return dashboard.frequency_response_by_period(study_for(spark, data_dir).sample, "channel", "day")
 
 
 def frequency_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,7 +227,7 @@ def dashboard_datasets_job(spark: SparkSession, tables: Tables, config: StudyCon
             "cumulative_path_curve": dashboard.cumulative_path_curve(target.read(spark, "path_lengths")),
             "attribution_gain": dashboard.attribution_gain(scorecard),
             "frequency_response": response,
-            "frequency_response_by_period": dashboard.frequency_response_by_period(study.sample, "channel", "week"),
+            "frequency_response_by_period": dashboard.frequency_response_by_period(study.sample, "channel", "day"),
             "frequency_cost": dashboard.frequency_cost(response, scorecard),
             "funnel_position": dashboard.funnel_position(study.sample, "channel"),
             "average_frequency": dashboard.average_frequency(study.sample, scorecard),
