@@ -117,17 +117,21 @@ def converter_touches(touches: DataFrame, first: DataFrame) -> DataFrame:
     return touches.join(f, "user_id", "inner").filter(F.col("event_time") < F.col("conv_time"))
 
 
-def build_journeys(touches: DataFrame, first: DataFrame, earliest: DataFrame | None = None) -> DataFrame:
+def build_journeys(
+    touches: DataFrame, first: DataFrame, earliest: DataFrame | None = None, converter_table: DataFrame | None = None
+) -> DataFrame:
     """Converters' touches before conversion and every touch of everyone else.
 
     ``first`` needs ``user_id`` and ``conv_time`` (``conversion_id`` is carried
     when present).  A user whose conversion came at or before every touch is a
     non-converter and keeps all touches.  Adds ``converted``, ``conv_time`` and
-    ``conversion_id`` (null for non-converters).
+    ``conversion_id`` (null for non-converters).  ``converter_table`` may pass
+    :func:`converters` computed (and persisted) already.
     """
     if "conversion_id" not in first.columns:
         first = first.withColumn("conversion_id", F.lit(None).cast("bigint"))
-    conv = converters(touches, first, earliest).withColumn("converted", F.lit(True))
+    conv = converters(touches, first, earliest) if converter_table is None else converter_table
+    conv = conv.withColumn("converted", F.lit(True))
     # Converters are a small share of users: broadcast behind a row bound, so
     # the touches are not shuffled by user (and a crawler's rows not gathered)
     # for this join; beyond the bound the planner shuffles with skew splitting.

@@ -162,10 +162,23 @@ class Study:
     def converter_touches(self) -> DataFrame:
         return journeys.converter_touches(self.study_touches, self.first_conversions)
 
+    @cached_property
+    def converters(self) -> DataFrame:
+        """``user_id, conv_time, conversion_id`` of users touched before their first conversion.
+
+        Persisted: one row per converter, read by the size check of the
+        journeys join and by the join itself.
+        """
+        return self._keep(journeys.converters(self.study_touches, self.first_conversions, self.first_touch_times))
+
     @cached_property
     def journeys(self) -> DataFrame:
         """Persisted: every report reads the journeys."""
-        return self._keep(journeys.build_journeys(self.study_touches, self.first_conversions, self.first_touch_times))
+        return self._keep(
+            journeys.build_journeys(
+                self.study_touches, self.first_conversions, self.first_touch_times, converter_table=self.converters
+            )
+        )
 
     @cached_property
     def converter_profile(self) -> DataFrame:
