@@ -833,3 +833,24 @@ def new_converter_attribution_job(spark: SparkSession, data_dir: str) -> DataFra
 def path_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled user's collapsed sub-channel path in long form: one row per step with its position."""
     return paths.path_positions(study_for(spark, data_dir).sample, "sub_channel")
+
+
+def new_visitor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six-level scorecard of the new-visitor cohort, credited by the even rule.
+
+    Reach, exclusivity, volumes, credit, exclusive converters, days to convert
+    and cost, as for the whole study.  The cohort's outcome is a click or a
+    site visit rather than a conversion row, so it has no recorded last click
+    and ``lc_conversions`` is 0.
+    """
+
+    def build() -> Study:
+        base = study_for(spark, data_dir)
+        cohort = Study(base.tables, base.config.with_(credit_rule="even"), journeys=base.new_visitor_cohort)
+        no_last_click = spark.createDataFrame(
+            [], "level string, period string, channel string, sub_channel string, conversions bigint"
+        )
+        cohort.__dict__["last_click_rollup"] = no_last_click
+        return cohort
+
+    return cached_study(spark, data_dir, "new_visitor_cohort", build).scorecard

@@ -177,3 +177,19 @@ def test_revenue_from_costs_needs_revenue_column(spark, sf0001):
     no_revenue = t.replace(channel_costs=t["channel_costs"].drop("revenue"))
     with pytest.raises(reports.MissingRevenueError):
         jobs.attribution_job(spark, no_revenue, config, target)
+
+
+def test_new_visitor_scorecard_matches_cohort_reports(spark, sf001):
+    sc = catalog.new_visitor_scorecard(spark, sf001)
+    rollup = {
+        (r["level"], r["period"], r["channel"], r["sub_channel"]): r["conversions"]
+        for r in catalog.new_visitor_attribution_job(spark, sf001).collect()
+    }
+    got = {(r["level"], r["period"], r["channel"], r["sub_channel"]): r for r in sc.collect()}
+    for k, v in rollup.items():
+        assert got[k]["conversions"] == pytest.approx(v, abs=1e-9)
+    assert all(r["lc_conversions"] == 0 for r in got.values())
+    cohort = catalog.new_visitor_cohort(spark, sf001)
+    users = cohort.groupBy("channel").agg(F.countDistinct("user_id").alias("n")).collect()
+    for r in users:
+        assert got[("1_c", None, r["channel"], None)]["users"] == r["n"]
