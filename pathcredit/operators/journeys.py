@@ -132,10 +132,11 @@ def build_journeys(
         first = first.withColumn("conversion_id", F.lit(None).cast("bigint"))
     conv = converters(touches, first, earliest) if converter_table is None else converter_table
     conv = conv.withColumn("converted", F.lit(True))
-    # Converters are a small share of users: broadcast behind a row bound, so
-    # the touches are not shuffled by user (and a crawler's rows not gathered)
-    # for this join; beyond the bound the planner shuffles with skew splitting.
-    joined = touches.join(broadcast_bounded(conv), "user_id", "left")
+    # Left to adaptive execution: the converter side is broadcast at run time
+    # when small, and a crawler's partition of touches is split by skew-join
+    # handling.  A size check here would need its own pass over the touches,
+    # which costs as much as the shuffle it could save.
+    joined = touches.join(conv, "user_id", "left")
     converted = F.coalesce(F.col("converted"), F.lit(False))
     return (
         joined.withColumn("converted", converted)

@@ -164,12 +164,8 @@ class Study:
 
     @cached_property
     def converters(self) -> DataFrame:
-        """``user_id, conv_time, conversion_id`` of users touched before their first conversion.
-
-        Persisted: one row per converter, read by the size check of the
-        journeys join and by the join itself.
-        """
-        return self._keep(journeys.converters(self.study_touches, self.first_conversions, self.first_touch_times))
+        """``user_id, conv_time, conversion_id`` of users touched before their first conversion."""
+        return journeys.converters(self.study_touches, self.first_conversions, self.first_touch_times)
 
     @cached_property
     def journeys(self) -> DataFrame:
