@@ -1,9 +1,10 @@
 """A study: the operators wired together for one configuration.
 
-``Study`` builds one lazy plan per stage and persists only the results that
-several reports share (journeys, the model sample, model features, credited
-touches).  Persisted data survive executor loss: lost blocks are recomputed
-from lineage.  Only the feature vocabulary, the coefficients and scalar
+``Study`` builds one lazy plan per stage and materialises only the results
+that several reports share (journeys, the model sample, model features,
+credited touches): checkpointed to the shared folder named by
+``spark.checkpoint.dir`` when there is one, so later plans start at a scan of
+the checkpoint and a lost executor costs a re-read; persisted otherwise.  Only the feature vocabulary, the coefficients and scalar
 counts reach the driver.
 
 Studies are cached per (session, data folder, configuration) by
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
 from pathcredit.functions.joins import broadcast_bounded
+from pathcredit.functions.lineage import checkpoint_folder
 from pathcredit.operators import attribution, channels, cohorts, features, journeys, model, paths, reports, sampling
 from pathcredit.sources.tables import Tables
 
@@ -64,8 +66,17 @@ class Study:
         return self.tables.spark
 
     def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialise a stage that several others read.
+
+        With a shared checkpoint folder (``spark.checkpoint.dir``) the stage is
+        checkpointed there: later plans start at a scan of it, so they stay
+        short, and a lost executor costs a re-read, not a rerun from the logs.
+        Without one it is persisted in memory and on local disk.
+        """
         if not self.persist:
             return df
+        if checkpoint_folder(df):
+            return df.checkpoint(eager=True)
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._persisted.append(df)
         return df
@@ -119,7 +130,7 @@ class Study:
 
     @cached_property
     def conversions(self) -> DataFrame:
-        """Selected conversions; persisted, since warm-up, first conversion and revenue all read them."""
+        """Selected conversions; kept, since warm-up, first conversion and revenue all read them."""
         return self._keep(
             cohorts.select_conversions(
                 self.activity(), self._t("activity_categories"), self.periods, self.config.conditions, self.config.late_days
@@ -169,7 +180,7 @@ class Study:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        """Persisted: every report reads the journeys."""
+        """Kept (see ``_keep``): every report reads the journeys."""
         return self._keep(
             journeys.build_journeys(
                 self.study_touches, self.first_conversions, self.first_touch_times, converter_table=self.converters
