@@ -193,3 +193,28 @@ def test_new_visitor_scorecard_matches_cohort_reports(spark, sf001):
     users = cohort.groupBy("channel").agg(F.countDistinct("user_id").alias("n")).collect()
     for r in users:
         assert got[("1_c", None, r["channel"], None)]["users"] == r["n"]
+
+
+def _windows(df):
+    """Partition specs of every Window operator in the executed plan, as text."""
+    import re
+
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["journeys", "collapsed_paths", "path_positions", "capped_touches", "gateway_relabelled_journeys", "days_to_convert"]
+)
+def test_no_window_without_partitioning(spark, sf001, name):
+    for spec in _windows(getattr(catalog, name)(spark, sf001)):
+        assert spec.strip(), f"{name}: a window without partitioning"
+
+
+@pytest.mark.parametrize("name", ["journeys", "gateway_relabelled_journeys", "days_to_convert", "first_touch_lags"])
+def test_journey_reports_have_no_per_user_window(spark, sf001, name):
+    # Per-user facts are aggregates; path operators window per (user, minute) and over one row per chunk.
+    for spec in _windows(getattr(catalog, name)(spark, sf001)):
+        keys = [k.split("#")[0].strip() for k in spec.split(",")]
+        assert keys != ["user_id"], f"{name}: a window partitioned by user only"
