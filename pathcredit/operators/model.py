@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pathcredit.functions.columns import IMPRESSION_SUFFIX
 from pathcredit.operators.features import feature_list
 from pathcredit.functions.joins import broadcast_bounded
-from pathcredit.functions.lineage import cut_lineage
+from pathcredit.functions.lineage import stored
 
 INTERCEPT = "(Intercept)"
 SLOPE_BOUND = 1e-10
@@ -96,7 +96,7 @@ def fit_conversion_model(
     )
     # Identical (counts, label) rows collapse into one weighted row; the solver
     # reads this table once per loss evaluation, so its lineage is cut first.
-    wide = cut_lineage(wide.groupBy(*cols, "label").agg(F.count("*").cast("double").alias("weight")))
+    wide = stored(wide.groupBy(*cols, "label").agg(F.count("*").cast("double").alias("weight")))
     estimates: dict[str, float] = {}
     if cols:
         assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(wide)

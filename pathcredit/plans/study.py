@@ -4,7 +4,7 @@
 that several reports share (journeys, the model sample, model features,
 credited touches): checkpointed to the shared folder named by
 ``spark.checkpoint.dir`` when there is one, so later plans start at a scan of
-the checkpoint and a lost executor costs a re-read; persisted otherwise.  Only the feature vocabulary, the coefficients and scalar
+the stage table and a lost executor costs a re-read.  Only the feature vocabulary, the coefficients and scalar
 counts reach the driver.
 
 Studies are cached per (session, data folder, configuration) by
@@ -16,13 +16,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
 from pathcredit.functions.joins import broadcast_bounded
-from pathcredit.functions.lineage import checkpoint_folder
+from pathcredit.functions.lineage import drop_stored, read_stored, write_stored
 from pathcredit.operators import attribution, channels, cohorts, features, journeys, model, paths, reports, sampling
 from pathcredit.sources.tables import Tables
 
@@ -47,7 +46,7 @@ class Study:
         self.tables = tables
         self.config = config or StudyConfig()
         self.persist = persist
-        self._persisted: list[DataFrame] = []
+        self._written: list[str] = []
         given = dict(stages or {})
         if journeys is not None:
             given["journeys"] = journeys
@@ -66,26 +65,21 @@ class Study:
         return self.tables.spark
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a stage that several others read.
+        """Write a stage that several others read to the shared folder and continue from the written table.
 
-        With a shared checkpoint folder (``spark.checkpoint.dir``) the stage is
-        checkpointed there: later plans start at a scan of it, so they stay
-        short, and a lost executor costs a re-read, not a rerun from the logs.
-        Without one it is persisted in memory and on local disk.
+        Later plans start at a scan of it, so they stay short and read only
+        their columns, and a lost executor costs a re-read of the stage.
         """
         if not self.persist:
             return df
-        if checkpoint_folder(df):
-            return df.checkpoint(eager=True)
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
+        path = write_stored(df)
+        self._written.append(path)
+        return read_stored(self.spark, path)
 
     def release(self) -> None:
-        """Drop everything this study persisted."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Delete every stage table this study wrote."""
+        drop_stored(self.spark, self._written)
+        self._written.clear()
 
     @property
     def periods(self):
@@ -373,7 +367,7 @@ def study_for(spark: SparkSession, data_dir: str, config: StudyConfig | None = N
 
 
 def release_all() -> None:
-    """Unpersist every cached study."""
+    """Release every cached study."""
     for study in _STUDIES.values():
         study.release()
     _STUDIES.clear()
