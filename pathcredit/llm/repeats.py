@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.llm.exchange import MATCHES, PLACES, bucket_count, by_document, groups_of, identified, matches, positions_of, send
-from pathcredit.llm.words import Texts, byte_prefix, span_hashes, spans, spread, texts
+from pathcredit.llm.words import Texts, byte_prefix, mixed, span_hashes, spans, spread, texts
 
 LENGTH = 400
 GRAM = 24  # bytes whose hash can be an anchor
@@ -168,7 +168,9 @@ def unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                 own = np.searchsorted(rows.offsets, first, side="right") - 1
                 at, doc = rows.offsets[own], own + rows.first_row
                 content = [rows.data[a : b + length].tobytes() if given else None for a, b, given in zip(first, last, one, strict=True)]
-                columns = [hashes.view(np.int64), ids[doc], versions[doc], first - at, last - at, anchor - first, often]
+                # Only runs with content must meet under their anchor; the others are dealt out evenly.
+                keys = np.where(one, hashes, mixed(hashes + first.astype(np.uint64)))
+                columns = [keys.view(np.int64), ids[doc], versions[doc], first - at, last - at, anchor - first, often]
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(content, pa.binary())], names=_RUN_COLUMNS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
