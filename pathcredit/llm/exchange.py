@@ -121,4 +121,17 @@ def bucket_count(df: DataFrame) -> int:
 def identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """doc_id, version and text; the version tells rows with one id and different texts apart."""
     whole = F.coalesce(F.col(text), F.lit(""))
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.crc32(whole.cast("binary")).alias("version"), whole.alias("text"))
+    # A plain column where possible: a needless alias would keep Spark from sharing shuffles of this table.
+    number = F.col("doc_id") if dict(docs.dtypes)[doc_id] == "bigint" and doc_id == "doc_id" else F.col(doc_id).cast("long").alias("doc_id")
+    return docs.select(number, F.crc32(whole.cast("binary")).alias("version"), whole.alias("text"))
+
+
+def with_answers(known: DataFrame, answers: DataFrame) -> DataFrame:
+    """doc_id, text and parts (null if there are none) of every identified document.
+
+    Rows without an id join nothing.  The others are shuffled exactly as for an
+    inner join with them, so a plan that has both shuffles the texts once.
+    """
+    named, nameless = known.filter(F.col("doc_id").isNotNull()), known.filter(F.col("doc_id").isNull())
+    joined = named.join(answers, ["doc_id", "version"], "left").select("doc_id", "text", "parts")
+    return joined.unionAll(nameless.select("doc_id", "text", F.lit(None).cast("array<binary>").alias("parts")))

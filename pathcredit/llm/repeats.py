@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.llm.exchange import MATCHES, PLACES, bucket_count, by_document, groups_of, identified, matches, positions_of, send
+from pathcredit.llm.exchange import MATCHES, PLACES, bucket_count, by_document, groups_of, identified, matches, positions_of, send, with_answers
 from pathcredit.llm.words import Texts, byte_prefix, mixed, span_hashes, spans, spread, texts
 
 LENGTH = 400
@@ -208,9 +208,8 @@ def unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
 
     named = known.filter(F.col("doc_id").isNotNull())
     hits = by_document(matches(named.mapInArrow(anchors, PLACES), np.uint64, lambda h, i, p: _often(h)[0]))
-    candidates = known.join(hits, ["doc_id", "version"]).select("doc_id", "version", "text", "parts").mapInArrow(runs, _RUNS)
+    candidates = named.join(hits, ["doc_id", "version"]).select("doc_id", "version", "text", "parts").mapInArrow(runs, _RUNS)
     collections = candidates.repartition(F.col("anchor")).sortWithinPartitions("anchor")
     repeats = by_document(collections.mapInArrow(compare, MATCHES))
-    return known.join(repeats, ["doc_id", "version"], "left").select("doc_id", "text", "parts").mapInArrow(
-        remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
-    )
+    schema = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
+    return with_answers(known, repeats).mapInArrow(remove, schema)
