@@ -91,9 +91,6 @@ class StudyConfig:
     credit_rule: str = "default"
     revenue_option: str = "revenue_per_conv"
     revenue_value: float = 0.0
-    # When set, only log files dated up to this many days after the main
-    # period are read (partition pruning on log_date); later lines are lost.
-    late_days: int | None = None
 
     def __post_init__(self) -> None:
         if self.how not in ("left", "inner"):
@@ -108,8 +105,6 @@ class StudyConfig:
             raise ValueError("credit_rule must be 'default' or 'even'")
         if self.revenue_option not in ("revenue_per_conv", "first_revenue", "total_revenue", "revenue_in_costs"):
             raise ValueError(f"unknown revenue option {self.revenue_option!r}")
-        if self.late_days is not None and self.late_days < 0:
-            raise ValueError("late_days must be non-negative")
 
     def with_(self, **changes) -> "StudyConfig":
         return replace(self, **changes)

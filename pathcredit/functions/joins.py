@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-# Outcome of the size check per (session, plan), so the same side table is counted once.
-_CHECKED: dict[tuple[int, int, int], bool] = {}
+# Outcome of the size check per session, plan and estimated size, so the same side table is counted once.
+_CHECKED: dict[tuple[int, int, int, str], bool] = {}
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so its cost is bounded too.
-    Its outcome is remembered per session and plan (by semantic hash), so a
-    side table used by several joins is counted once.
+    Its outcome is remembered per session, plan and size of the files below it,
+    so a side table used by several joins is counted once, and again when its
+    files have changed.
     """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    size = str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    key = (id(df.sparkSession), df.semanticHash(), max_rows, size)
     small = _CHECKED.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows

@@ -58,3 +58,23 @@ def drop_stored(spark: SparkSession, paths: list[str] | None = None) -> None:
         target = jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
         _WRITTEN.discard(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that holds it."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
+
+
+def content_state(spark: SparkSession, folder: str) -> tuple:
+    """Changes whenever files in ``folder`` are added, removed or resized, or a table in it is rewritten."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    whole = fs.getContentSummary(target)
+    entries = sorted((s.getPath().getName(), s.getModificationTime()) for s in fs.listStatus(target))
+    return whole.getLength(), whole.getFileCount(), tuple(entries)

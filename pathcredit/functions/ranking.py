@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pathcredit.functions.lineage import stored
+
 _PID_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 # Largest label vocabulary that a grid or a label list may collect.
@@ -35,7 +37,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    # Range bounds are sampled anew in every job, so the rows are numbered once and stored with their numbers.
+    ranged = stored(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

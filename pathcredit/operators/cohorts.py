@@ -42,9 +42,13 @@ def dated_between(start: dt.date, end: dt.date, column: str = "event_time") -> C
     return (F.col(column) >= _ts(start)) & (F.col(column) < _ts(end + dt.timedelta(days=1)))
 
 
-def logged_between(start: dt.date, end: dt.date, column: str = "log_date") -> Column:
-    """A date column in [start, end], compared with date literals so the filter prunes date partitions."""
-    return F.col(column).between(F.lit(start), F.lit(end))
+def logged_since(start: dt.date, column: str = "log_date") -> Column:
+    """Log lines of files dated ``start`` or later, which prunes date partitions.
+
+    A line is never logged before its event but may be logged long after it,
+    so there is no upper bound.
+    """
+    return F.col(column).isNull() | (F.col(column) >= F.lit(start))
 
 
 def union_touches(impressions: DataFrame, clicks: DataFrame, impression_keyword: str | None = None) -> DataFrame:
@@ -67,19 +71,11 @@ def scope_touches(
     periods: Periods,
     advertiser_ids=None,
     campaign_ids=None,
-    log_date_slack_days: int | None = None,
 ) -> DataFrame:
-    """Identified users' touches dated from warm-up start to main end.
-
-    ``log_date_slack_days`` additionally limits the log files read to
-    ``log_date`` in [warm_start, main_end + slack], which prunes date
-    partitions of a partitioned log; late lines within the slack still count.
-    """
+    """Identified users' touches dated from warm-up start to main end, however late they were logged."""
 
     def scoped(df: DataFrame) -> DataFrame:
-        cond = identified_user("user_id") & dated_between(periods.warm_start, periods.main_end)
-        if log_date_slack_days is not None:
-            cond = cond & logged_between(periods.warm_start, periods.main_end + dt.timedelta(days=log_date_slack_days))
+        cond = identified_user("user_id") & dated_between(periods.warm_start, periods.main_end) & logged_since(periods.warm_start)
         if advertiser_ids is not None:
             cond = cond & F.col("advertiser_id").isin(list(advertiser_ids))
         if campaign_ids is not None:
@@ -115,7 +111,6 @@ def select_conversions(
     categories: DataFrame,
     periods: Periods,
     conditions: Conditions = Conditions(),
-    log_date_slack_days: int | None = None,
 ) -> DataFrame:
     """Activities of identified users from warm-up start to main end that meet every condition.
 
@@ -124,8 +119,7 @@ def select_conversions(
     under one ``conversion_id`` count once.
     """
     a = activity.filter(identified_user("user_id") & dated_between(periods.warm_start, periods.main_end))
-    if log_date_slack_days is not None:
-        a = a.filter(logged_between(periods.warm_start, periods.main_end + dt.timedelta(days=log_date_slack_days)))
+    a = a.filter(logged_since(periods.warm_start))
     if conditions.activity_ids is not None:
         a = a.filter(F.col("activity_id").isin(list(conditions.activity_ids)))
     if conditions.ignore_event is not None:
@@ -151,9 +145,9 @@ def prior_visitors(clicks: DataFrame, activity: DataFrame, periods: Periods) ->
     return c.unionByName(a).distinct()
 
 
-def exclude_campaigns(df: DataFrame, campaign_ids) -> DataFrame:
-    """Drop rows of the listed campaigns; rows with a null campaign stay."""
-    return df.filter(F.col("campaign_id").isNull() | ~F.col("campaign_id").isin(list(campaign_ids)))
+def exclude_campaigns(df: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Drop rows of the campaigns in the table ``campaigns``; rows with a null campaign stay."""
+    return df.join(campaigns.select("campaign_id"), "campaign_id", "left_anti").select(*df.columns)
 
 
 def business_line_spots(categories: DataFrame, report_names) -> DataFrame:
@@ -212,24 +206,7 @@ def impression_cohort(touches: DataFrame, outcomes: DataFrame, excluded_users: D
     return build_journeys(imps, outcomes.join(excluded_users, "user_id", "left_anti"))
 
 
-# Largest number of campaigns an exclusion list may hold.
-MAX_EXCLUDED_CAMPAIGNS = 100_000
-
-
-def unbooked_campaigns(impressions: DataFrame, clicks: DataFrame, hierarchy: DataFrame) -> list[int]:
-    """Campaigns of the ad logs that no placement hierarchy row books (id 0 is never listed).
-
-    The list is bounded by the campaigns of the logs; it is refused beyond
-    :data:`MAX_EXCLUDED_CAMPAIGNS`.
-    """
-    booked = hierarchy.select("campaign_id").distinct()
+def unbooked_campaigns(impressions: DataFrame, clicks: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Campaigns of the ad logs that no placement hierarchy row books (id 0 is never listed)."""
     used = impressions.select("campaign_id").unionByName(clicks.select("campaign_id")).distinct()
-    rows = (
-        used.filter(F.col("campaign_id").isNotNull() & (F.col("campaign_id") != 0))
-        .join(broadcast_bounded(booked), "campaign_id", "left_anti")
-        .limit(MAX_EXCLUDED_CAMPAIGNS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_EXCLUDED_CAMPAIGNS:
-        raise ValueError("too many campaigns to exclude by list")
-    return sorted(r[0] for r in rows)
+    return used.filter("campaign_id != 0").join(hierarchy.select("campaign_id").distinct(), "campaign_id", "left_anti")

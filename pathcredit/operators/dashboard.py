@@ -348,16 +348,16 @@ def sub_channel_overlap(sample: DataFrame) -> DataFrame:
         sample.select("user_id", "sub_channel", "converted")
         .distinct()
         .groupBy("user_id")
-        .agg(F.array_sort(F.collect_set("sub_channel")).alias("_s"), F.max("converted").alias("_conv"))
+        .agg(F.array_sort(F.collect_set(F.struct("sub_channel"))).alias("_s"), F.max("converted").alias("_conv"))
     )
     by_set = sets.groupBy("_s").agg(F.count("*").alias("_u"), F.count_if(F.col("_conv")).alias("_c"))
     pairs = (
         by_set.select("_s", "_u", "_c", F.explode("_s").alias("sub_channel_a"))
         .select("*", F.explode("_s").alias("sub_channel_b"))
-        .filter((F.col("sub_channel_a") != F.col("sub_channel_b")) | (F.size("_s") == 1))
+        .filter((F.col("sub_channel_a") != F.col("sub_channel_b")) | (F.size("_s") == 1))  # structs, so a null label is a label
     )
     return (
-        pairs.groupBy("sub_channel_a", "sub_channel_b")
+        pairs.groupBy(F.col("sub_channel_a.sub_channel").alias("sub_channel_a"), F.col("sub_channel_b.sub_channel").alias("sub_channel_b"))
         .agg(F.sum("_u").cast("bigint").alias("users"), F.sum("_c").cast("bigint").alias("converters"))
         .withColumn("non_converters", F.col("users") - F.col("converters"))
     )

@@ -115,7 +115,7 @@ def fit_conversion_model(
         model = lr.fit(assembled)
         estimates[INTERCEPT] = float(model.intercept)
         for n, v in zip(fit_names, model.coefficients.toArray()):
-            estimates[n] = float(v)
+            estimates[n] = max(float(v), SLOPE_BOUND)  # the solver may end a rounding error below its bound
     else:
         rate = wide.agg(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).first()[0]
         import math

@@ -139,8 +139,9 @@ def scaled(users: Column, converters: Column, population: int, sampled: int, sam
     """Users scaled back to the population: non-converters up-weighted, converters kept."""
     if sampled == sampled_converters:
         return users.cast("bigint")
-    factor = (population - sampled_converters) / (sampled - sampled_converters)
-    return F.bround((users - converters) * F.lit(float(factor)) + converters, 0).cast("bigint")
+    # Whole numbers are multiplied first, so that exact halves stay exact.
+    scaled_up = (users - converters) * F.lit(population - sampled_converters) / F.lit(sampled - sampled_converters)
+    return F.bround(scaled_up + converters, 0).cast("bigint")
 
 
 def path_performance(paths: DataFrame, population: int, sampled: int, sampled_converters: int) -> DataFrame:

@@ -696,7 +696,7 @@ def journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole journey stage with the default study, written to a fresh run folder; returns the journeys."""
     from pathcredit.plans import jobs
 
-    config = StudyConfig(late_days=7)
+    config = StudyConfig()
     return jobs.journey_build_job(spark, Tables(spark, data_dir), config, _target(spark, "journey-build"))
 
 
@@ -714,7 +714,7 @@ def attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey stage then attribution stage into one run folder; returns the credited touches."""
     from pathcredit.plans import jobs
 
-    tables, config, target = Tables(spark, data_dir), StudyConfig(late_days=7), _target(spark, "attribution")
+    tables, config, target = Tables(spark, data_dir), StudyConfig(), _target(spark, "attribution")
     jobs.journey_build_job(spark, tables, config, target)
     return jobs.attribution_job(spark, tables, config, target)
 
@@ -723,7 +723,7 @@ def dashboard_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journey, attribution and dashboard stages into one run folder; returns the dashboard manifest."""
     from pathcredit.plans import jobs
 
-    tables, config, target = Tables(spark, data_dir), StudyConfig(late_days=7), _target(spark, "dashboard")
+    tables, config, target = Tables(spark, data_dir), StudyConfig(), _target(spark, "dashboard")
     jobs.journey_build_job(spark, tables, config, target)
     jobs.attribution_job(spark, tables, config, target)
     return jobs.dashboard_datasets_job(spark, tables, config, target)
@@ -733,7 +733,7 @@ def publish_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage output, report and coefficient table of a default run, saved per client and run id."""
     from pathcredit.plans import jobs
 
-    tables, config, target = Tables(spark, data_dir), StudyConfig(late_days=7), _target(spark, "publish")
+    tables, config, target = Tables(spark, data_dir), StudyConfig(), _target(spark, "publish")
     return jobs.publish_run_outputs(spark, tables, config, target)
 
 

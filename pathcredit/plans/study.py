@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
 from pathcredit.functions.joins import broadcast_bounded
-from pathcredit.functions.lineage import drop_stored, read_stored, write_stored
+from pathcredit.functions.lineage import content_state, drop_stored, read_stored, write_stored
 from pathcredit.operators import attribution, channels, cohorts, features, journeys, model, paths, reports, sampling
 from pathcredit.sources.tables import Tables
 
@@ -102,7 +102,7 @@ class Study:
     def scoped_touches(self) -> DataFrame:
         c = self.config
         return cohorts.scope_touches(
-            self.impressions(), self.clicks(), c.periods, c.advertiser_ids, c.campaign_ids, c.late_days
+            self.impressions(), self.clicks(), c.periods, c.advertiser_ids, c.campaign_ids
         )
 
     def label(self, touches: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ class Study:
         """Selected conversions; kept, since warm-up, first conversion and revenue all read them."""
         return self._keep(
             cohorts.select_conversions(
-                self.activity(), self._t("activity_categories"), self.periods, self.config.conditions, self.config.late_days
+                self.activity(), self._t("activity_categories"), self.periods, self.config.conditions
             )
         )
 
@@ -352,32 +352,28 @@ class Study:
         return int(row[0]), int(row[1])
 
 
-_STUDIES: dict[tuple, Study] = {}
+# By session, folder and study: the state of the folder's files when the study was built, and the study.
+_STUDIES: dict[tuple, tuple[tuple, Study]] = {}
 
 
 def study_for(spark: SparkSession, data_dir: str, config: StudyConfig | None = None) -> Study:
     """The cached study of a data folder and configuration in this session."""
     config = config or StudyConfig()
-    key = (id(spark), data_dir, config)
-    study = _STUDIES.get(key)
-    if study is None or study.spark is not spark:
-        study = Study(Tables(spark, data_dir), config)
-        _STUDIES[key] = study
-    return study
+    return cached_study(spark, data_dir, config, lambda: Study(Tables(spark, data_dir), config))
 
 
 def release_all() -> None:
     """Release every cached study."""
-    for study in _STUDIES.values():
+    for _, study in _STUDIES.values():
         study.release()
     _STUDIES.clear()
 
 
-def cached_study(spark: SparkSession, data_dir: str, name: str, build) -> Study:
-    """A study variant built once per session by ``build()`` and cached under ``name``."""
-    key = (id(spark), data_dir, name)
-    study = _STUDIES.get(key)
-    if study is None or study.spark is not spark:
+def cached_study(spark: SparkSession, data_dir: str, name, build) -> Study:
+    """A study built by ``build()`` and cached under ``name`` until the folder's files change."""
+    key, state = (id(spark), data_dir, name), content_state(spark, data_dir)
+    known, study = _STUDIES.get(key, (None, None))
+    if study is None or study.spark is not spark or known != state:
         study = build()
-        _STUDIES[key] = study
+        _STUDIES[key] = state, study
     return study

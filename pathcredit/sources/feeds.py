@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pathcredit.functions.columns import CLICK, IMPRESSION, identified_user, is_search_keyword, iso_week_key, month_key
-from pathcredit.functions.joins import broadcast_bounded
 
 # Event types of the typed feed.
 IMPRESSION_TYPE = 1
@@ -45,11 +44,9 @@ def keyword_dimension(*feeds: DataFrame) -> DataFrame:
 
 
 def _search_lookup(search: DataFrame) -> DataFrame:
-    return broadcast_bounded(
-        search.select(
-            "search_id", F.col("campaign_id").alias("_s_campaign"), F.col("keyword_id").alias("_s_keyword")
-        ).dropDuplicates(["search_id"])
-    )
+    """One row per search; of several, the one with the smallest campaign and keyword."""
+    least = F.min(F.struct(F.col("campaign_id").alias("_s_campaign"), F.col("keyword_id").alias("_s_keyword"))).alias("_s")
+    return search.groupBy("search_id").agg(least).select("search_id", "_s.*")
 
 
 def split_typed_feed(feed: DataFrame, search: DataFrame) -> DataFrame:

@@ -152,7 +152,7 @@ class HierarchyError(ValueError):
 
     def __init__(self, violations: list):
         self.violations = violations
-        lines = ", ".join(f"{r['file']}/{r['rule']}={r['value']}" for r in violations[:20])
+        lines = ", ".join(f"{r['file']}/{r['rule']}={r['value']}" for r in violations)
         super().__init__(f"hierarchy errors stop the run: {lines}")
 
 

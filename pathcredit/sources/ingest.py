@@ -3,7 +3,7 @@
 The touch table holds clicks and impressions together, one row per
 ``touch_id``, partitioned by event month.  A load replaces the months it
 writes (dynamic partition overwrite), so a rerun or a restart after a stop
-leaves no duplicates, and late log lines are included because the window is
+leaves no duplicates and no gaps, and late log lines are included because the window is
 applied to the event date, not to the log file's date.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.functions.columns import identified_user
+from pathcredit.functions.lineage import path_exists, stored
 from pathcredit.operators.cohorts import dated_between, union_touches
 from pathcredit.sources.feeds import NOT_SEARCH_KEYWORD, with_touch_dates
 
@@ -91,9 +92,17 @@ def read_touch_table(spark: SparkSession, path: str) -> DataFrame:
 def ingest_touch_logs(
     spark: SparkSession, impressions: DataFrame, clicks: DataFrame, start: dt.date, end: dt.date, path: str
 ) -> DataFrame:
-    """Load the window's touches into the table at ``path`` and return the window's rows from it."""
-    write_touch_table(touch_table(impressions, clicks, start, end), path)
+    """Load the window's touches into the table at ``path`` and return the window's rows from it.
+
+    Months are replaced whole, so the table's other days of the first and last
+    month are written again with the window's.
+    """
     months = sorted({f"{d.year:04d}{d.month:02d}" for d in _days(start, end)})
+    touches = touch_table(impressions, clicks, start, end)
+    if path_exists(spark, path):
+        others = read_touch_table(spark, path).filter(F.col("month").isin(months) & ~dated_between(start, end))
+        touches = touches.unionByName(stored(others))
+    write_touch_table(touches, path)
     return read_touch_table(spark, path).filter(F.col("month").isin(months) & dated_between(start, end))
 
 

@@ -1,35 +1,34 @@
 """Saving stage outputs, reports and coefficients per client and run.
 
-Each named table is stored under ``<root>/<name>/`` partitioned by ``client``
-and ``run_id``.  Writing uses dynamic partition overwrite, so saving a run
-again replaces only that run's partition and leaves other runs alone.
+Each named table is stored under ``<root>/<name>/client=.../run_id=.../``.
+Saving a run again replaces that folder, also by an empty table, and leaves
+other runs alone.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-RUN_KEYS = ("client", "run_id")
+from pathcredit.functions.lineage import path_exists
 
 
 def table_dir(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
+def run_dir(root: str, name: str, client: str, run_id: str) -> str:
+    """The folder of one run's rows, named as Spark names partitions."""
+    return f"{table_dir(root, name)}/client={quote(client, safe=' ')}/run_id={quote(run_id, safe=' ')}"
+
+
 def write_run_table(df: DataFrame, root: str, name: str, client: str, run_id: str, fmt: str = "parquet") -> str:
-    """Save one table of a run; returns its folder."""
-    path = table_dir(root, name)
-    out = df.withColumn("client", F.lit(client)).withColumn("run_id", F.lit(run_id))
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN_KEYS)
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
-    return path
+    """Save one table of a run; returns the table's folder."""
+    df.write.mode("overwrite").format(fmt).options(**({"header": True} if fmt == "csv" else {})).save(run_dir(root, name, client, run_id))
+    return table_dir(root, name)
 
 
 def write_run_tables(tables: Mapping[str, DataFrame], root: str, client: str, run_id: str, fmt: str = "parquet") -> dict[str, str]:
@@ -38,29 +37,15 @@ def write_run_tables(tables: Mapping[str, DataFrame], root: str, client: str, ru
 
 
 def read_run_table(spark: SparkSession, root: str, name: str, client: str, run_id: str) -> DataFrame:
-    """One run's rows of a saved table, without the run columns (the partition filter prunes other runs)."""
-    df = spark.read.parquet(table_dir(root, name))
-    return df.filter((F.col("client") == client) & (F.col("run_id") == run_id)).drop(*RUN_KEYS)
+    """One run's rows of a saved table."""
+    return spark.read.parquet(run_dir(root, name, client, run_id))
 
 
 def saved_rows(spark: SparkSession, root: str, name: str, client: str, run_id: str) -> int:
-    """Rows of one saved table of a run; 0 when nothing was saved (an empty table leaves no files)."""
-    if not any(True for _ in _partition_files(spark, table_dir(root, name), client, run_id)):
+    """Rows of one saved table of a run; 0 when the run has not saved it."""
+    if not path_exists(spark, run_dir(root, name, client, run_id)):
         return 0
-    return int(read_run_table(spark, root, name, client, run_id).count())
-
-
-def _partition_files(spark: SparkSession, path: str, client: str, run_id: str):
-    """Data files of one run's partition, listed through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    part = jvm.org.apache.hadoop.fs.Path(f"{path}/client={client}/run_id={run_id}")
-    fs = part.getFileSystem(conf)
-    if not fs.exists(part):
-        return
-    for status in fs.listStatus(part):
-        if not status.getPath().getName().startswith(("_", ".")):
-            yield status
+    return read_run_table(spark, root, name, client, run_id).count()
 
 
 def run_manifest(spark: SparkSession, root: str, names, client: str, run_id: str) -> DataFrame:

@@ -12,57 +12,62 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pathcredit.operators.cohorts import dated_between, logged_since
 from pathcredit.sources.schemas import SCHEMAS
 
 
+class MissingColumnError(ValueError):
+    """A table's files lack columns that the library needs."""
+
+
+# Files kept by analysts: their checks report missing columns with the file's other faults.
+CHECKED_LATER = ("placement_hierarchy", "keyword_hierarchy", "channel_costs")
+
+
 def table_path(root: str, name: str) -> str:
-    path = os.path.join(root, f"{name}.parquet")
-    return path
+    return os.path.join(root, f"{name}.parquet")
+
+
+def _typed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Files at ``path`` with the declared columns, by name; the files' own columns are compared first.
+
+    Reading with a declared schema alone would fill missing columns with nulls.
+    """
+    present = {c.lower() for c in spark.read.parquet(path).columns}
+    fields = [f for f in SCHEMAS[name].fields if f.name.lower() in present]
+    missing = [f.name for f in SCHEMAS[name].fields if f not in fields]
+    if missing and name not in CHECKED_LATER:
+        raise MissingColumnError(f"{path} lacks {', '.join(missing)}")
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, in declared column order.
+    """Read one table with its declared types, in declared column order; extra columns are ignored.
 
-    The schema is applied by name, so extra columns in the files are ignored
-    and a missing one is an error raised by the reader.
+    A missing column is an error, except in the analysts' side files, which
+    come without it.
     """
-    schema = SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(table_path(root, name))
-    return df.select(*[F.col(f.name) for f in schema.fields])
-
-
-def read_logs(
-    spark: SparkSession,
-    path: str,
-    name: str,
-    start=None,
-    end=None,
-    late_days: int = 0,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Read one log with its declared schema, optionally only the files of a date window.
+    return _typed(spark, table_path(root, name), name)
+
+
+def read_logs(spark: SparkSession, path: str, name: str, start=None, end=None, fmt: str = "parquet") -> DataFrame:
+    """Read one log with its declared schema, optionally only the events of a date window.
 
     ``fmt`` is ``'parquet'`` or ``'tsv'`` (tab-separated text with ``\\N`` as
-    null, no header).  With ``start``/``end``, rows are limited to
-    ``log_date`` in [start, end + late_days]; on a table partitioned by
-    ``log_date`` the filter prunes whole folders, and lines that arrive up to
-    ``late_days`` after the window still count.
+    null, no header).  With ``start`` and ``end``, rows are limited to events
+    dated in [start, end], however late they were logged; log files dated
+    before ``start`` are not read.
     """
-    schema = SCHEMAS[name]
     if fmt == "tsv":
-        df = spark.read.schema(schema).option("sep", "\t").option("nullValue", "\\N").option("header", False).csv(path)
+        df = spark.read.schema(SCHEMAS[name]).option("sep", "\t").option("nullValue", "\\N").option("header", False).csv(path)
     elif fmt == "parquet":
-        df = spark.read.schema(schema).parquet(path)
+        df = _typed(spark, path, name)
     else:
         raise ValueError("fmt must be 'parquet' or 'tsv'")
-    df = df.select(*[F.col(f.name) for f in schema.fields])
     if start is not None and end is not None:
-        import datetime as dt
-
-        last = end + dt.timedelta(days=late_days)
-        df = df.filter(F.col("log_date").between(F.lit(start), F.lit(last)))
+        df = df.filter(dated_between(start, end) & logged_since(start))
     return df
 
 

@@ -2,107 +2,99 @@
 
 Log files arrive in a folder; each is read once by the file source, whose
 offsets live in the query's checkpoint, so a restart after a stop resumes
-where it left off.  A line may arrive in a log file up to four days after its
-event date and that file holds events up to the end of its own day, so the
-event-time watermark trails the latest event by five days: no such line is
-ever behind the watermark, and a day is closed (its state dropped) five days
-after the newest event passes its end.
+where it left off.  Nothing depends on the order in which files arrive: replays
+are recognised by the ids in the target table, and whether a line is too late
+for the daily volumes follows from the line itself, its log date and its event
+date.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pathcredit.functions.columns import CLICK, IMPRESSION, identified_user
+from pathcredit.functions.lineage import is_folder, path_exists
 from pathcredit.operators.channels import map_by_placement
 from pathcredit.sources.feeds import NOT_SEARCH_KEYWORD, with_touch_dates
 from pathcredit.sources.schemas import SCHEMAS
 
-WATERMARK = "5 days"
-VOLUME_KEYS = ("date", "channel", "sub_channel")
+MAX_LATE_DAYS = 4  # a line logged longer after its event does not count in the daily volumes
+COUNTED_COLUMNS = ("touch_id", "date", "channel", "sub_channel", "kind")
 
 
 def log_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of one log's files in ``folder`` with the declared schema.
+    """A stream of one log with the declared schema.
 
-    ``pattern`` selects file names (default ``<name>.parquet``; use
-    ``*.parquet`` for a folder of part files); ``files_per_batch`` bounds the
-    size of a micro-batch.
+    Reads the part files of the table folder ``<folder>/<name>.parquet``, or
+    that one file.  With ``pattern``, reads the files of ``folder`` whose names
+    match.  ``files_per_batch`` bounds the size of a micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
+    table = f"{folder}/{name}.parquet"
+    if pattern is None and is_folder(spark, table):
+        folder = table
+    else:
+        reader = reader.option("pathGlobFilter", pattern or f"{name}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
 def _touch_stream(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Both logs stacked, identified users only, with ``_ts``: the event time as an instant.
-
-    Watermarks need an instant; the logs hold naive UTC clock times, so the
-    instant is the one whose UTC clock reads ``event_time`` whatever the
-    session time zone.
-    """
-    cols = ["touch_id", "kind", "user_id", "event_time", "advertiser_id", "campaign_id", "placement_id", "site_id",
+    """Both logs stacked, identified users only."""
+    cols = ["touch_id", "kind", "user_id", "event_time", "log_date", "advertiser_id", "campaign_id", "placement_id", "site_id",
             "keyword_id", "os_id", "browser_id", "city_id"]
     imp = impressions.withColumn("kind", F.lit(IMPRESSION)).withColumn("keyword_id", F.lit(NOT_SEARCH_KEYWORD))
     clk = clicks.withColumn("kind", F.lit(CLICK))
-    tz = impressions.sparkSession.conf.get("spark.sql.session.timeZone")
-    instant = F.from_utc_timestamp(F.col("event_time").cast("timestamp"), tz)
-    return imp.select(*cols).unionByName(clk.select(*cols)).filter(identified_user("user_id")).withColumn("_ts", instant)
+    return imp.select(*cols).unionByName(clk.select(*cols)).filter(identified_user("user_id"))
 
 
 def daily_channel_volumes_stream(impressions: DataFrame, clicks: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Streaming daily impressions and clicks per channel and sub-channel.
-
-    Replayed lines are dropped by ``(touch_id, event_time)`` with
-    watermark-bounded state; labels come from a static join with the
-    cleaned hierarchy; counts are kept per (day window, channel, sub-channel).
-    """
-    touches = _touch_stream(impressions, clicks).withWatermark("_ts", WATERMARK)
-    unique = touches.dropDuplicates(["touch_id", "_ts"])
-    labelled = map_by_placement(unique, hierarchy, "left")
-    return (
-        labelled.groupBy(F.window("_ts", "1 day").alias("_day"), "channel", "sub_channel")
-        .agg(
-            F.min(F.to_date("event_time")).alias("date"),
-            F.count_if(F.col("kind") == IMPRESSION).cast("bigint").alias("impressions"),
-            F.count_if(F.col("kind") == CLICK).cast("bigint").alias("clicks"),
-        )
-        .select("date", "channel", "sub_channel", "impressions", "clicks")
+    """Labelled touches that count in the daily volumes: those logged at most :data:`MAX_LATE_DAYS` after their event."""
+    touches = _touch_stream(impressions, clicks).withColumn("date", F.to_date("event_time"))
+    in_time = touches.filter(F.datediff("log_date", "date") <= MAX_LATE_DAYS).drop("log_date")
+    return map_by_placement(in_time, hierarchy, "left").select(*COUNTED_COLUMNS)
+
+
+def _new_rows(batch: DataFrame, table: str, keys: list[str], partition: str) -> DataFrame:
+    """Distinct rows of a batch that the table does not hold; only the table's partitions of the batch are read."""
+    rows = batch.dropDuplicates(keys)
+    if not path_exists(batch.sparkSession, table):
+        return rows
+    values = [r[0] for r in rows.select(partition).distinct().collect()]
+    known = batch.sparkSession.read.parquet(table).filter(F.col(partition).isin(values)).select(*keys)
+    return rows.join(known, keys, "left_anti") if len(keys) == 1 else rows.join(
+        known.toDF(*[f"_{k}" for k in keys]), reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left_anti"
     )
 
 
 def _merge_volumes(table: str):
-    """foreachBatch writer: updated (date, channel, sub_channel) rows replace the stored ones.
+    """foreachBatch writer: keeps the counted touches and recounts the dates of the batch.
 
-    Only the dates of the batch are rewritten.  The merged rows are
-    checkpointed to the shared folder before the write, because the write
-    replaces the partitions that the merge reads.  Replaying a batch writes
-    the same values again, so the sink is idempotent.
+    Only new touches are appended, and a date's volumes always come from all its
+    touches, so a batch run again after a failure changes nothing.
     """
+    touches, volumes = f"{table}/touches", f"{table}/volumes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        merged = batch
-        try:
-            old = spark.read.parquet(table)
-        except Exception:
-            old = None
-        if old is not None:
-            dates = batch.select("date").distinct()
-            keep = old.join(dates, "date", "left_semi").join(batch.select(*VOLUME_KEYS), list(VOLUME_KEYS), "left_anti")
-            merged = batch.unionByName(keep.select(*batch.columns)).checkpoint(eager=True)
-        (
-            merged.sortWithinPartitions("date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(table)
-        )
+        batch = batch.persist()
+        dates = [r[0] for r in batch.select("date").distinct().collect()]
+        if dates:
+            new = _new_rows(batch, touches, ["touch_id", "channel", "sub_channel"], "date")
+            new.write.mode("append").partitionBy("date").parquet(touches)
+            counted = spark.read.parquet(touches).filter(F.col("date").isin(dates)).groupBy("date", "channel", "sub_channel")
+            counts = counted.agg(
+                F.count_if(F.col("kind") == IMPRESSION).cast("bigint").alias("impressions"),
+                F.count_if(F.col("kind") == CLICK).cast("bigint").alias("clicks"),
+            )
+            counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(volumes)
+        batch.unpersist()
 
     return write
 
@@ -110,8 +102,8 @@ def _merge_volumes(table: str):
 def start_daily_channel_volumes(
     volumes: DataFrame, table: str, checkpoint: str, available_now: bool = True, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain ``table`` (partitioned by date) from the volume stream; progress lives in ``checkpoint``."""
-    writer = volumes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
+    """Maintain ``table`` (partitioned by date) from the stream of counted touches; progress lives in ``checkpoint``."""
+    writer = volumes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
         _merge_volumes(table)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval or "1 minute")
@@ -122,32 +114,18 @@ INGEST_COLUMNS = ("touch_id", "kind", "user_id", "event_time", "date", "week", "
 
 
 def touch_ingest_stream(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Typed touches of identified users with an advertiser, replays within the watermark dropped."""
+    """Typed touches of identified users with an advertiser; replays are left to the table's writer."""
     touches = _touch_stream(impressions, clicks).filter(F.col("advertiser_id").isNotNull())
-    unique = touches.withWatermark("_ts", WATERMARK).dropDuplicatesWithinWatermark(["touch_id"])
-    return with_touch_dates(unique).select(*INGEST_COLUMNS)
+    return with_touch_dates(touches).select(*INGEST_COLUMNS)
 
 
 def _append_new_touches(table: str):
-    """foreachBatch writer: append touches whose id the table does not hold yet.
-
-    The check reads only the months of the batch (partition pruning) and only
-    the ``touch_id`` column, so a replay arriving after the watermark, or a
-    batch run again after a failure, adds nothing.
-    """
+    """foreachBatch writer: append touches whose id the table does not hold yet, so replays and reruns add nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.dropDuplicates(["touch_id"])
-        try:
-            old = spark.read.parquet(table)
-        except Exception:
-            old = None
-        if old is not None:
-            months = rows.select("month").distinct()
-            known = old.join(months, "month", "left_semi").select("touch_id")
-            rows = rows.join(known, "touch_id", "left_anti")
-        rows.write.mode("append").partitionBy("month").parquet(table)
+        batch = batch.persist()
+        _new_rows(batch, table, ["touch_id"], "month").write.mode("append").partitionBy("month").parquet(table)
+        batch.unpersist()
 
     return write
 
@@ -165,7 +143,7 @@ def start_touch_ingest(
 
 def read_daily_channel_volumes(spark: SparkSession, table: str) -> DataFrame:
     """The volume table kept by :func:`start_daily_channel_volumes`."""
-    return spark.read.parquet(table).select(
+    return spark.read.parquet(f"{table}/volumes").select(
         F.col("date").cast("date").alias("date"), "channel", "sub_channel", "impressions", "clicks"
     )
 

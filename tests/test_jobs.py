@@ -152,15 +152,16 @@ def test_tab_separated_logs_read_with_null_marker(spark, sf0001):
     clicks.write.option("sep", "\t").option("nullValue", "\\N").csv(f"{folder}/clicks")
     back = read_logs(spark, f"{folder}/clicks", "ad_clicks", fmt="tsv")
     assert back.exceptAll(clicks).count() == 0 and clicks.exceptAll(back).count() == 0
-    window = read_logs(spark, f"{folder}/clicks", "ad_clicks", dt.date(2025, 3, 1), dt.date(2025, 3, 31), late_days=4, fmt="tsv")
-    assert window.filter((F.col("log_date") < "2025-03-01") | (F.col("log_date") > "2025-04-04")).count() == 0
+    window = read_logs(spark, f"{folder}/clicks", "ad_clicks", dt.date(2025, 3, 1), dt.date(2025, 3, 31), fmt="tsv")
+    march = clicks.filter((F.col("event_time") >= "2025-03-01") & (F.col("event_time") < "2025-04-01"))
+    assert window.count() == march.count() > 0
 
 
 def test_rerun_of_a_run_replaces_its_outputs(spark, sf0001):
     t = Tables(spark, sf0001)
     target = jobs.RunTarget(tempfile.mkdtemp(prefix="run-"), client="acme", run_id="r1")
     other = jobs.RunTarget(target.root, client="acme", run_id="r2")
-    config = StudyConfig(late_days=7)
+    config = StudyConfig()
     first = jobs.journey_build_job(spark, t, config, target).count()
     jobs.journey_build_job(spark, t, config, other)
     again = jobs.journey_build_job(spark, t, config, target)
@@ -172,7 +173,7 @@ def test_rerun_of_a_run_replaces_its_outputs(spark, sf0001):
 def test_revenue_from_costs_needs_revenue_column(spark, sf0001):
     t = Tables(spark, sf0001)
     target = jobs.RunTarget(tempfile.mkdtemp(prefix="run-"))
-    config = StudyConfig(late_days=7, revenue_option="revenue_in_costs")
+    config = StudyConfig(revenue_option="revenue_in_costs")
     jobs.journey_build_job(spark, t, config, target)
     no_revenue = t.replace(channel_costs=t["channel_costs"].drop("revenue"))
     with pytest.raises(reports.MissingRevenueError):

@@ -38,7 +38,20 @@ def test_late_lines_count_until_the_day_closes(spark):
     assert arrive(first) == {d: 1 for d in range(1, 11)}
     # A line of day 7 arriving four days late, with day 11's own line: it still counts.
     assert arrive([_line(107, 7, 11), _line(11, 11, 11)])[7] == 2
-    # Day 20 moves the event-time watermark to day 15; a day-8 line arriving now is after its day closed.
-    after = arrive([_line(20, 20, 20)])
-    after = arrive([_line(108, 8, 21)])
-    assert after[8] == 1 and after[20] == 1 and after[7] == 2
+    # A line logged thirteen days after its event does not count; one logged in time does, although its file arrives last.
+    after = arrive([_line(20, 20, 20), _line(108, 8, 21)])
+    assert after[8] == 1 and after[20] == 1
+    assert arrive([_line(109, 8, 9), _line(3, 3, 3)])[8] == 2
+
+
+def test_months_loaded_in_reverse_keep_every_touch(spark):
+    work = tempfile.mkdtemp(prefix="reverse-")
+    folder = f"{work}/logs"
+    spark.createDataFrame([], SCHEMAS["ad_clicks"]).write.parquet(f"{folder}/ad_clicks.parquet")
+    for days in ((25, 28), (1, 4), (1, 2)):  # the last files repeat lines of the ones before
+        rows = [_line(d, d, d) for d in range(days[0], days[1] + 1)]
+        spark.createDataFrame(rows, SCHEMAS["ad_impressions"]).repartition(3).write.mode("append").parquet(f"{folder}/ad_impressions.parquet")
+        touches = logs.touch_ingest_stream(logs.log_stream(spark, folder, "ad_impressions"), logs.log_stream(spark, folder, "ad_clicks"))
+        logs.start_touch_ingest(touches, f"{work}/table", f"{work}/ckpt").awaitTermination()
+    ids = sorted(r["touch_id"] for r in logs.read_touch_ingest(spark, f"{work}/table").collect())
+    assert ids == [1, 2, 3, 4, 25, 26, 27, 28]
