@@ -244,7 +244,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     found = near_duplicates(docs, doc_id, text, shingle, distance)
     first = found.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
     first = stored(first)
-    kept = docs.join(first.select(F.col("doc_id").alias(doc_id)), doc_id, "left_semi")
+    # The kept ids grow with the documents, so both sides are shuffled at every size.
+    kept = docs.join(first.select(F.col("doc_id").alias(doc_id)).hint("merge"), doc_id, "left_semi")
     if first.filter("_rows > 1").count():
         kept = kept.dropDuplicates([doc_id])
     return kept.unionByName(docs.filter(F.col(doc_id).isNull()))
