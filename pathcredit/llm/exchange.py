@@ -34,6 +34,19 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
+def _steps(positions: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Rising positions of several documents as steps, which are smaller; each document starts anew at ``first``."""
+    steps = np.diff(positions, prepend=0)
+    steps[first] = positions[first]
+    return steps.astype(np.uint32)
+
+
+def _from_steps(steps: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    sums = np.cumsum(steps, dtype=np.int64)
+    first = np.cumsum(counts, dtype=np.int64) - counts
+    return (sums - np.repeat(sums[first] - steps[first], counts)).astype(np.uint32)
+
+
 def groups_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order by hash that keeps ties in place, where each hash starts in it, and how often it occurs."""
     order = np.argsort(hashes, kind="stable")
@@ -56,7 +69,7 @@ def send(
         first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
         docs, counts = own[first], np.diff(np.append(first, len(own))).astype(np.uint32)
         content = packed(hashes[places]) if with_hashes else b""
-        out.append((bucket, packed(ids[docs]), packed(versions[docs]), packed(counts), packed(positions[places].astype(np.uint32)), content))
+        out.append((bucket, packed(ids[docs]), packed(versions[docs]), packed(counts), packed(_steps(positions[places], first)), content))
 
     places = np.flatnonzero(settled)
     if len(places):
@@ -89,7 +102,7 @@ def matches(places: DataFrame, kind: type, final: Final) -> DataFrame:
                 np.concatenate([np.zeros(0, k), *(unpacked(r[c], k) for r in chosen)])
                 for c, k in (("ids", np.int64), ("versions", np.int64), ("counts", np.uint32), ("positions", np.uint32))
             )
-            return ids, versions, np.repeat(np.arange(len(ids)), counts), positions
+            return ids, versions, np.repeat(np.arange(len(ids)), counts), _from_steps(positions, counts)
 
         add(*parts([r for r in rows if not r["hashes"]]))
         open_rows = [r for r in rows if r["hashes"]]
@@ -114,8 +127,8 @@ def positions_of(parts: list[bytes] | None) -> np.ndarray:
 
 
 def bucket_count(df: DataFrame) -> int:
-    """A few buckets per shuffle partition, so that buckets shrink as partitions do."""
-    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One bucket per shuffle partition, so that buckets are as small as partitions, and answers as few as they can be."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
