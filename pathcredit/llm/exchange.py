@@ -2,7 +2,7 @@
 
 Tasks send the places of a few megabytes of text as packed arrays, one row for
 each bucket of hashes.  Each bucket is then settled on its own and answers
-with the places that match.  Places that already match within their own chunk
+with the places that match, packed again by group of documents.  Places that already match within their own chunk
 are settled there: of a sequence that many documents share, each chunk sends
 only one place, so no bucket grows with the size of a group of copies.
 """
@@ -55,6 +55,28 @@ def groups_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, first, np.diff(np.append(first, len(ranked)))
 
 
+def _row(bucket: int, ids: np.ndarray, versions: np.ndarray, docs: np.ndarray, positions: np.ndarray, hashes: bytes) -> tuple:
+    """One row of ``PLACES``; ``docs`` rises, and so do the positions of each document."""
+    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
+    own, counts = docs[first], np.diff(np.append(first, len(docs))).astype(np.uint32)
+    return bucket, packed(ids[own]), packed(versions[own]), packed(counts), packed(_steps(positions, first)), hashes
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    names = ["bucket", "ids", "versions", "counts", "positions", "hashes"]
+    columns = zip(*rows) if rows else [()] * 6
+    return pa.table([pa.array(c, k) for c, k in zip(columns, [pa.int64()] + [pa.binary()] * 5, strict=True)], names=names)
+
+
+def _places(rows: list[dict]) -> tuple[np.ndarray, ...]:
+    """Document ids, versions, and each place's document and position, of packed rows."""
+    ids, versions, counts, steps = (
+        np.concatenate([np.zeros(0, k), *(unpacked(r[c], k) for r in rows)])
+        for c, k in (("ids", np.int64), ("versions", np.int64), ("counts", np.uint32), ("positions", np.uint32))
+    )
+    return ids, versions, np.repeat(np.arange(len(ids)), counts), _from_steps(steps, counts)
+
+
 def send(
     ids: np.ndarray, versions: np.ndarray, rows: np.ndarray, positions: np.ndarray, hashes: np.ndarray, deal: np.ndarray, buckets: int, local: Local
 ) -> Iterator[pa.RecordBatch]:
@@ -65,11 +87,8 @@ def send(
     out: list[tuple] = []
 
     def add(bucket: int, places: np.ndarray, with_hashes: bool) -> None:
-        own = rows[places]
-        first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-        docs, counts = own[first], np.diff(np.append(first, len(own))).astype(np.uint32)
         content = packed(hashes[places]) if with_hashes else b""
-        out.append((bucket, packed(ids[docs]), packed(versions[docs]), packed(counts), packed(_steps(positions[places], first)), content))
+        out.append(_row(bucket, ids, versions, rows[places], positions[places], content))
 
     places = np.flatnonzero(settled)
     if len(places):
@@ -79,42 +98,41 @@ def send(
     order = np.argsort(target, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(target[order])) + 1) if len(order) else []:
         add(int(target[part[0]]), places[part], True)
-    names = ["bucket", "ids", "versions", "counts", "positions", "hashes"]
-    kinds = [pa.int64()] + [pa.binary()] * 5
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds, strict=True)], names=names)
+    yield from _table(out).to_batches()
 
 
 def matches(places: DataFrame, kind: type, final: Final) -> DataFrame:
-    """Settles every bucket: rows of ``MATCHES``, several for one document."""
+    """Settles every bucket: one row per document that has matches, with their packed positions."""
+    groups = bucket_count(places)
 
     def settle(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out: list[tuple] = []
 
-        def add(ids: np.ndarray, versions: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> None:
-            if len(docs):
-                first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
-                for d, part in zip(docs[first], np.split(positions, first[1:]), strict=True):
-                    out.append((int(ids[d]), int(versions[d]), part.tobytes()))
-
-        def parts(chosen: list[dict]) -> tuple[np.ndarray, ...]:
-            ids, versions, counts, positions = (
-                np.concatenate([np.zeros(0, k), *(unpacked(r[c], k) for r in chosen)])
-                for c, k in (("ids", np.int64), ("versions", np.int64), ("counts", np.uint32), ("positions", np.uint32))
-            )
-            return ids, versions, np.repeat(np.arange(len(ids)), counts), _from_steps(positions, counts)
+        def answer(ids: np.ndarray, versions: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> None:
+            group = ids[docs] % groups
+            order = np.argsort(group, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
+                out.append(_row(int(group[part[0]]), ids, versions, docs[part], positions[part], b""))
 
-        add(*parts([r for r in rows if not r["hashes"]]))
+        answer(*_places([r for r in rows if not r["hashes"]]))
         open_rows = [r for r in rows if r["hashes"]]
-        ids, versions, docs, positions = parts(open_rows)
-        hashes = np.concatenate([np.zeros(0, kind), *(unpacked(r["hashes"], kind) for r in open_rows)])
-        hit = final(hashes, ids[docs], positions)
-        add(ids, versions, docs[hit], positions[hit])
-        kinds = [pa.int64(), pa.int64(), pa.binary()]
-        columns = zip(*out) if out else ([], [], [])
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "version", "positions"])
-
-    return places.groupBy("bucket").applyInArrow(settle, MATCHES)
+        ids, versions, docs, positions = _places(open_rows)
+        hit = final(np.concatenate([np.zeros(0, kind), *(unpacked(r["hashes"], kind) for r in open_rows)]), ids[docs], positions)
+        answer(ids, versions, docs[hit], positions[hit])
+        return _table(out)
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, versions, docs, positions = _places(table.to_pylist())
+        ids, versions = ids[docs], versions[docs]
+        order = np.lexsort((versions, ids))
+        ids, versions, positions = ids[order], versions[order], positions[order]
+        first = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])])) if len(ids) else order
+        parts = [[p.tobytes()] for p in np.split(positions, first[1:])] if len(ids) else []
+        return pa.table({"doc_id": ids[first], "version": versions[first], "parts": pa.array(parts, pa.list_(pa.binary()))})
+
+    answers = places.groupBy("bucket").applyInArrow(settle, PLACES)
+    return answers.groupBy("bucket").applyInArrow(gather, "doc_id long, version long, parts array<binary>")
 
 
 def by_document(found: DataFrame) -> DataFrame:

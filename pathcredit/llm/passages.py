@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.llm.exchange import PLACES, bucket_count, by_document, groups_of, identified, matches, positions_of, send, with_answers
+from pathcredit.llm.exchange import PLACES, bucket_count, groups_of, identified, matches, positions_of, send, with_answers
 from pathcredit.llm.words import covered, sequence_hashes, sequence_starts, texts, word_hashes, words
 
 WINDOW = 13
@@ -120,7 +120,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 yield pa.RecordBatch.from_arrays([ids.slice(rows.first_row, len(rows)), *columns], names=["doc_id", "text", "n_words", "n_removed"])
 
     named = known.filter(F.col("doc_id").isNotNull())
-    hits = by_document(matches(named.mapInArrow(probe, PLACES), np.uint32, lambda h, i, p: _hit_blocks(h, i, p, block)))
+    hits = matches(named.mapInArrow(probe, PLACES), np.uint32, lambda h, i, p: _hit_blocks(h, i, p, block))
     around = named.join(hits, ["doc_id", "version"]).select("doc_id", "version", "text", "parts").mapInArrow(extend, PLACES)
-    repeats = by_document(matches(around, np.uint64, lambda h, i, p: i > _smallest(h, i)))
+    repeats = matches(around, np.uint64, lambda h, i, p: i > _smallest(h, i))
     return with_answers(known, repeats).mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")

@@ -207,7 +207,7 @@ def unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     named = known.filter(F.col("doc_id").isNotNull())
-    hits = by_document(matches(named.mapInArrow(anchors, PLACES), np.uint64, lambda h, i, p: _often(h)[0]))
+    hits = matches(named.mapInArrow(anchors, PLACES), np.uint64, lambda h, i, p: _often(h)[0])
     candidates = named.join(hits, ["doc_id", "version"]).select("doc_id", "version", "text", "parts").mapInArrow(runs, _RUNS)
     collections = candidates.repartition(F.col("anchor")).sortWithinPartitions("anchor")
     repeats = by_document(collections.mapInArrow(compare, MATCHES))
