@@ -2,8 +2,9 @@
 
 Every text is scanned as it stands.  Then a worklist unwraps its encoded parts
 (url escapes, Unicode escapes, base64 and compressed data inside base64) and
-scans each layer again until nothing new appears.  A layer that was seen before
-is not unwrapped twice, so encodings that lead back to themselves end.  Finds
+scans each layer again until nothing new appears.  Within one encoded part, a
+layer that was seen before is not unwrapped twice, so encodings that lead back to
+themselves end; a part that occurs again is found at each of its places.  Finds
 in inner layers are mapped to the span of the outer text that encodes them.
 
 Each row is handled on its own: no shuffle, and a lost task is simply rerun.
@@ -108,15 +109,15 @@ def all_finds(text: str) -> tuple[list[Find], list[Find]]:
     """Finds in plain sight, and those that only inner layers show, mapped to the outer text."""
     plain = direct_finds(text)
     hidden: set[Find] = set()
-    seen = {text}
-    work = [(start, end, inner) for start, end, inner in encoded_parts(text)]
-    while work:
-        start, end, layer = work.pop()
+    for start, end, first in encoded_parts(text):
         outer = text[start:end]
-        hidden.update((kind, start, end) for kind, s, e in direct_finds(layer) if layer[s:e] not in outer)
-        if layer not in seen:
-            seen.add(layer)
-            work += [(start, end, inner) for _, _, inner in encoded_parts(layer)]
+        seen, work = {outer, first}, [first]
+        while work:
+            layer = work.pop()
+            hidden.update((kind, start, end) for kind, s, e in direct_finds(layer) if layer[s:e] not in outer)
+            inner = {part for _, _, part in encoded_parts(layer)} - seen
+            seen |= inner
+            work += inner
     return plain, sorted(hidden.difference(plain), key=_place)
 
 
