@@ -72,6 +72,21 @@ class StudyConfig:
     ``'inner'`` (they are dropped).  ``mapping`` chooses the channel route:
     ``'placement'``, ``'keyword'``, ``'keyword_placement'`` or
     ``'placement_site'``.
+
+    Who is studied: ``business_lines`` (report names; all when empty) and
+    ``user_fraction`` (a seeded share of users, drawn on every log alike).
+
+    What journeys hold: touches of ``dropped_sub_channels`` are left out, a
+    converter's last touches in ``relabelled_sub_channels`` count as
+    impressions, and ``max_touches`` bounds the rows per user, label and kind.
+
+    Which journeys the model sees, by ``sample_mode``: ``'ratio'`` (about
+    ``sample_ratio`` non-converters per converter), ``'exact_ratio'``,
+    ``'limit'`` (at most ``max_converters`` and ``max_non_converters``; converter
+    tables follow this sample) or ``'all'``.
+
+    With ``revenue_option='revenue_in_costs'`` the reports take revenue from
+    the cost file.
     """
 
     periods: Periods = field(default_factory=Periods)
@@ -81,6 +96,14 @@ class StudyConfig:
     mapping: str = "placement"
     match_col: str = "search_campaign"
     how: str = "left"
+    business_lines: tuple[str, ...] = ()
+    user_fraction: float = 1.0
+    dropped_sub_channels: tuple[str, ...] = ()
+    relabelled_sub_channels: tuple[str, ...] = ()
+    max_touches: int | None = None
+    sample_mode: str = "ratio"
+    max_converters: int = 50_000
+    max_non_converters: int = 500_000
     sample_ratio: float = 20.0
     sample_seed: int = 42
     click_cutoff: int = 5
@@ -99,6 +122,12 @@ class StudyConfig:
             raise ValueError(f"unknown mapping {self.mapping!r}")
         if self.match_col not in ("search_campaign", "search_ad_group", "keyword_id"):
             raise ValueError(f"unknown match_col {self.match_col!r}")
+        if self.sample_mode not in ("ratio", "exact_ratio", "limit", "all"):
+            raise ValueError(f"unknown sample_mode {self.sample_mode!r}")
+        if not 0 < self.user_fraction <= 1:
+            raise ValueError("user_fraction must be above 0 and at most 1")
+        if self.max_touches is not None and self.max_touches < 1:
+            raise ValueError("max_touches must be positive")
         if self.sample_ratio <= 0:
             raise ValueError("sample_ratio must be positive")
         if self.credit_rule not in ("default", "even"):

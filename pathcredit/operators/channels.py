@@ -172,8 +172,8 @@ def drop_sub_channels(df: DataFrame, names) -> DataFrame:
     return df.filter(F.coalesce(~F.col("sub_channel").isin(list(names)), F.lit(True)))
 
 
-def label_touches(
-    touches: DataFrame,
+def label_by_route(
+    rows: DataFrame,
     hierarchy: DataFrame,
     keywords: DataFrame | None = None,
     keyword_hierarchy: DataFrame | None = None,
@@ -181,15 +181,19 @@ def label_touches(
     match_col: str = "search_campaign",
     how: str = "left",
 ) -> DataFrame:
-    """Label with the chosen route, then remove simultaneous duplicates."""
+    """Channel and sub-channel by the chosen route."""
     if mapping == "placement":
-        labelled = map_by_placement(touches, hierarchy, how)
-    elif mapping == "keyword":
-        labelled = map_by_keyword(touches, hierarchy, keywords, keyword_hierarchy, match_col, how)
-    elif mapping == "keyword_placement":
-        labelled = map_by_keyword_placement(touches, hierarchy, keywords, keyword_hierarchy, match_col, how)
-    elif mapping == "placement_site":
-        labelled = map_by_placement_site(touches, hierarchy, keywords, keyword_hierarchy, match_col, how)
-    else:
+        return map_by_placement(rows, hierarchy, how)
+    routes = {
+        "keyword": map_by_keyword,
+        "keyword_placement": map_by_keyword_placement,
+        "placement_site": map_by_placement_site,
+    }
+    if mapping not in routes:
         raise ValueError(f"unknown mapping {mapping!r}")
-    return dedupe_touches(labelled)
+    return routes[mapping](rows, hierarchy, keywords, keyword_hierarchy, match_col, how)
+
+
+def label_touches(touches: DataFrame, hierarchy: DataFrame, *args, **options) -> DataFrame:
+    """As :func:`label_by_route`, then without simultaneous duplicates."""
+    return dedupe_touches(label_by_route(touches, hierarchy, *args, **options))

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.config import Periods
-from pathcredit.functions.columns import CLICK, IMPRESSION, OTHER, iso_week_key, month_key, weekday
+from pathcredit.functions.columns import CLICK, IMPRESSION, iso_week_key, month_key, weekday
 from pathcredit.functions.joins import broadcast_bounded
-from pathcredit.operators.channels import placement_labels
+from pathcredit.operators.channels import label_by_route, placement_labels
 from pathcredit.operators.cohorts import dated_between
 
 # Field order matters: the earliest conversion is the smallest struct, so time
@@ -28,6 +28,7 @@ CONVERSION_COLUMNS = (
     "keyword_id",
     "os_id",
     "browser_id",
+    "site_id",
 )
 
 
@@ -58,7 +59,7 @@ def first_conversions(
     Ties in time go to the lower ``conversion_id``.  With ``how='inner'``,
     conversions on placements without a hierarchy row are dropped first.
     The result has ``user_id, conversion_id, conv_time`` and the conversion's
-    revenue, placement, keyword, OS and browser.
+    revenue, placement, keyword, OS, browser and site.
     """
     c = conversions.filter(dated_between(periods.main_start, periods.main_end))
     touched = touches if touches.columns == ["user_id", "_first_touch"] else touched_users(touches)
@@ -155,20 +156,14 @@ def converter_profile(first: DataFrame, journeys: DataFrame) -> DataFrame:
     )
 
 
-def last_click_recorded(profile: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """The conversion row's own placement, labelled as touches are (``Other`` when unmapped).
+def last_click_recorded(profile: DataFrame, hierarchy: DataFrame, *args, **route) -> DataFrame:
+    """The ad that the conversion row itself names, labelled by the route that labels the study's touches.
 
-    Placement 0 means no credited ad and maps to ``Other``; a placement with
-    several distinct pairs gives one row per pair.
+    It is labelled as a click, ``Other`` when unmapped.  Placement 0 means no
+    credited ad and maps to ``Other``; a placement with several distinct pairs
+    gives one row per pair.
     """
-    labels = broadcast_bounded(placement_labels(hierarchy).withColumn("_m", F.lit(True)))
-    m = F.coalesce(F.col("_m"), F.lit(False))
-    return (
-        profile.join(labels, "placement_id", "left")
-        .withColumn("channel", F.when(m, F.col("channel")).otherwise(F.lit(OTHER)))
-        .withColumn("sub_channel", F.when(m, F.col("sub_channel")).otherwise(F.lit(OTHER)))
-        .drop("_m")
-    )
+    return label_by_route(profile.withColumn("kind", F.lit(CLICK)), hierarchy, *args, **route).drop("kind")
 
 
 def last_click_derived(journeys: DataFrame) -> DataFrame:

@@ -321,9 +321,12 @@ def scorecard(
     exclusive_df: DataFrame,
     days_df: DataFrame,
     cost_df: DataFrame,
+    revenue_from_costs: bool = False,
 ) -> DataFrame:
     """Full outer merge of every six-level measure, missing measures 0.
 
+    ``revenue`` is the credited revenue, or the cost file's on request.
+
     A union by name followed by one aggregate replaces the chain of outer
     joins: null keys match each other and each source contributes at most
     one row per key.
@@ -348,6 +351,8 @@ def scorecard(
     merged = stacked.groupBy(*LEVEL_KEYS).agg(
         *[F.coalesce(F.sum(m), F.lit(0)).cast(t).alias(m) for m, t in SCORECARD_MEASURES]
     )
+    if revenue_from_costs:
+        merged = merged.withColumn("revenue", F.col("cost_revenue"))
     return merged.select(
         *LEVEL_KEYS,
         F.substring("level", 1, 1).alias("top"),
@@ -356,12 +361,15 @@ def scorecard(
     )
 
 
-def daily_performance(credited: DataFrame, cube: DataFrame, prepared_costs: DataFrame) -> DataFrame:
+def daily_performance(
+    credited: DataFrame, cube: DataFrame, prepared_costs: DataFrame, revenue_from_costs: bool = False
+) -> DataFrame:
     """Per day at grains ``c`` (channel) and ``s`` (sub-channel): weight, revenue, volumes, cost.
 
     Credit falls on the conversion date, volumes on the touch date and cost
     on the cost date.  weight and volumes are 0 where their source lacks the
-    key; revenue and media cost stay null there.
+    key; revenue and media cost stay null there.  Revenue is the credited
+    revenue, or the cost file's on request.
     """
     credit = credited.select(
         F.col("conv_date").alias("date"),
@@ -371,7 +379,17 @@ def daily_performance(credited: DataFrame, cube: DataFrame, prepared_costs: Data
         F.col("revenue").cast("double").alias("_r"),
     )
     vol = cube.select("date", "channel", "sub_channel", F.col("clicks").alias("_c"), F.col("impressions").alias("_i"))
-    cost = prepared_costs.select("date", "channel", "sub_channel", F.col("media_cost").cast("double").alias("_m"))
+    cost = prepared_costs.select(
+        "date",
+        "channel",
+        "sub_channel",
+        F.col("media_cost").cast("double").alias("_m"),
+        F.col("revenue").cast("double").alias("_r"),
+    )
+    if revenue_from_costs:
+        credit = credit.drop("_r")
+    else:
+        cost = cost.drop("_r")
     stacked = credit.unionByName(vol, allowMissingColumns=True).unionByName(cost, allowMissingColumns=True)
     grouped = stacked.groupingSets(
         [["date", "channel"], ["date", "channel", "sub_channel"]], "date", "channel", "sub_channel"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
-from pathcredit.operators import dashboard, journeys as journey_ops, paths, reports
+from pathcredit.operators import dashboard, paths, reports
 from pathcredit.plans.study import Study
 from pathcredit.sources import hierarchy
 from pathcredit.sources.sinks import read_run_table, run_manifest, write_run_tables
@@ -113,9 +113,7 @@ def keyword_journey_build_job(
     config = config or StudyConfig(mapping="keyword", match_col="search_campaign")
     tables = Tables(spark, None, {name: store.read(spark, name) for name in LOG_TABLES + SIDE_TABLES})
     check_hierarchies(tables)
-    base = Study(tables, config)
-    capped = journey_ops.cap_touches(base.journeys, cap)
-    study = Study(tables, config, journeys=capped)
+    study = Study(tables, config.with_(max_touches=cap))
     store.write(study.journeys, "journeys")
     store.write(study.conversions, "conversions")
     store.write(study.first_conversions, "first_conversions")
@@ -123,7 +121,6 @@ def keyword_journey_build_job(
     store.write(study.feature_counts, "feature_counts")
     store.write(study.reach, "reach")
     store.write(study.exclusive_reach, "exclusive_reach")
-    base.release()
     study.release()
     return store.read_result(spark, "journeys").select(*JOURNEY_COLUMNS)
 

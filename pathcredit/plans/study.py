@@ -89,14 +89,32 @@ class Study:
         return self.tables[name]
 
     # -- cohort and labels -----------------------------------------------
+    def _log(self, name: str) -> DataFrame:
+        """A log's rows of the studied share of users."""
+        c, log = self.config, self._t(name)
+        return log if c.user_fraction == 1 else sampling.sample_users(log, c.user_fraction, c.sample_seed)
+
+    def _touch_log(self, name: str) -> DataFrame:
+        lines, log = self.config.business_lines, self._log(name)
+        if not lines:
+            return log
+        return cohorts.filter_business_line_touches(
+            log, self._t("activity_categories"), self._t("advertiser_spots"), lines
+        )
+
     def impressions(self) -> DataFrame:
-        return self._t("ad_impressions")
+        return self._touch_log("ad_impressions")
 
     def clicks(self) -> DataFrame:
-        return self._t("ad_clicks")
+        return self._touch_log("ad_clicks")
 
     def activity(self) -> DataFrame:
-        return self._t("site_activity")
+        lines, log = self.config.business_lines, self._log("site_activity")
+        if not lines:
+            return log
+        categories = self._t("activity_categories")
+        resolved = cohorts.resolve_activity_types(log, categories)
+        return cohorts.filter_business_line_conversions(resolved, categories, lines)
 
     @cached_property
     def scoped_touches(self) -> DataFrame:
@@ -105,18 +123,20 @@ class Study:
             self.impressions(), self.clicks(), c.periods, c.advertiser_ids, c.campaign_ids
         )
 
-    def label(self, touches: DataFrame) -> DataFrame:
+    def _route(self) -> dict:
+        """The tables and options that label touches and recorded last clicks alike."""
         c = self.config
         needs_keywords = c.mapping != "placement"
-        return channels.label_touches(
-            touches,
-            self._t("placement_hierarchy"),
-            self._t("search_keywords") if needs_keywords else None,
-            self._t("keyword_hierarchy") if needs_keywords else None,
-            mapping=c.mapping,
-            match_col=c.match_col,
-            how=c.how,
-        )
+        return {
+            "hierarchy": self._t("placement_hierarchy"),
+            "keywords": self._t("search_keywords") if needs_keywords else None,
+            "keyword_hierarchy": self._t("keyword_hierarchy") if needs_keywords else None,
+            "mapping": c.mapping,
+            "match_col": c.match_col,
+        }
+
+    def label(self, touches: DataFrame) -> DataFrame:
+        return channels.label_touches(touches, **self._route(), how=self.config.how)
 
     @cached_property
     def mapped_touches(self) -> DataFrame:
@@ -175,25 +195,43 @@ class Study:
     @cached_property
     def journeys(self) -> DataFrame:
         """Kept (see ``_keep``): every report reads the journeys."""
-        return self._keep(
-            journeys.build_journeys(
-                self.study_touches, self.first_conversions, self.first_touch_times, converter_table=self.converters
-            )
+        c = self.config
+        built = journeys.build_journeys(
+            self.study_touches, self.first_conversions, self.first_touch_times, converter_table=self.converters
         )
+        if c.dropped_sub_channels:
+            built = channels.drop_sub_channels(built, c.dropped_sub_channels)
+        if c.relabelled_sub_channels:  # reads the journeys several times
+            built = journeys.relabel_gateway(self._keep(built), c.relabelled_sub_channels)
+        if c.max_touches:
+            built = journeys.cap_touches(built, c.max_touches)
+        return self._keep(built)
+
+    @cached_property
+    def converter_journeys(self) -> DataFrame:
+        """The journeys that converter tables describe: a limited sample's own, else all."""
+        return self.sample if self.config.sample_mode == "limit" else self.journeys
 
     @cached_property
     def converter_profile(self) -> DataFrame:
-        return journeys.converter_profile(self.first_conversions, self.journeys)
+        return journeys.converter_profile(self.first_conversions, self.converter_journeys)
 
     @cached_property
     def last_click_recorded(self) -> DataFrame:
-        return journeys.last_click_recorded(self.converter_profile, self._t("placement_hierarchy"))
+        return journeys.last_click_recorded(self.converter_profile, **self._route())
 
     # -- sample and features ---------------------------------------------
     @cached_property
     def sample(self) -> DataFrame:
         c = self.config
-        return self._keep(sampling.sample_by_ratio(self.journeys, c.sample_ratio, c.sample_seed))
+        if c.sample_mode == "all":
+            return self.journeys
+        if c.sample_mode == "limit":
+            drawn = sampling.sample_by_limit(self.journeys, c.max_converters, c.max_non_converters, c.sample_seed)
+        else:
+            draw = sampling.sample_by_ratio if c.sample_mode == "ratio" else sampling.sample_exact_ratio
+            drawn = draw(self.journeys, c.sample_ratio, c.sample_seed)
+        return self._keep(drawn)
 
     @cached_property
     def feature_counts(self) -> DataFrame:
@@ -270,9 +308,13 @@ class Study:
     def cube(self) -> DataFrame:
         return self._keep(reports.activity_cube(self.journeys))
 
+    @property
+    def revenue_from_costs(self) -> bool:
+        return self.config.revenue_option == "revenue_in_costs"
+
     @cached_property
     def prepared_costs(self) -> DataFrame:
-        return reports.prepare_costs(self._t("channel_costs"))
+        return reports.prepare_costs(self._t("channel_costs"), require_revenue=self.revenue_from_costs)
 
     @cached_property
     def reach(self) -> DataFrame:
@@ -300,7 +342,7 @@ class Study:
 
     @cached_property
     def days_to_convert(self) -> DataFrame:
-        return reports.days_to_convert(self.journeys)
+        return reports.days_to_convert(self.converter_journeys)
 
     @cached_property
     def cost_rollup(self) -> DataFrame:
@@ -318,12 +360,15 @@ class Study:
                 self.exclusive_converters,
                 self.days_to_convert,
                 self.cost_rollup,
+                self.revenue_from_costs,
             )
         )
 
     @cached_property
     def daily_performance(self) -> DataFrame:
-        return self._keep(reports.daily_performance(self.credited_touches, self.cube, self.prepared_costs))
+        return self._keep(
+            reports.daily_performance(self.credited_touches, self.cube, self.prepared_costs, self.revenue_from_costs)
+        )
 
     def collapsed_paths(self, by: str = "sub_channel") -> DataFrame:
         cache = self.__dict__.setdefault("_paths", {})
