@@ -170,13 +170,17 @@ def frequency_response_by_period(sample: DataFrame, by: str = "channel", period:
     return _response(g)
 
 
-def frequency_cost(response: DataFrame, scorecard: DataFrame) -> DataFrame:
-    """Cost per interaction of each channel (level ``1_c``) and the cost of each frequency row."""
-    cpi = scorecard.filter(F.col("level") == "1_c").select(
-        F.col("channel").alias("_label"),
-        _ratio(F.col("media_cost"), (F.col("impressions") + F.col("clicks")).cast("double")).alias("cpi"),
+def frequency_cost(response: DataFrame, scorecard: DataFrame, by: str = "channel") -> DataFrame:
+    """Cost per interaction of each label over the whole study, and the cost of each frequency row.
+
+    ``by`` is ``'channel'`` or ``'sub_channel'``, as in ``response``.
+    """
+    cpi = (
+        scorecard.filter(F.col("level") == F.lit("1_c" if by == "channel" else "1_s"))
+        .groupBy(F.col(by).alias("_label"))
+        .agg(_ratio(F.sum("media_cost"), F.sum(F.col("impressions") + F.col("clicks")).cast("double")).alias("cpi"))
     )
-    # One row per channel of the scorecard: bounded by the hierarchy's channels.
+    # One row per label of the scorecard: bounded by the hierarchy's labels.
     return response.join(F.broadcast(cpi), response.label.eqNullSafe(cpi._label), "left").select(
         "label", "frequency", "users", "cpi", (F.col("users") * F.col("frequency") * F.col("cpi")).alias("cost")
     )

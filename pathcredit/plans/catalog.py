@@ -230,28 +230,7 @@ def _variant(spark: SparkSession, data_dir: str, name: str, **tables: DataFrame)
 
 def business_line_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys of one business line: conversions by report name, touches by advertiser tag containers."""
-
-    def touches(name):
-        def pick(t: Tables) -> DataFrame:
-            return cohorts.filter_business_line_touches(
-                t[name], t["activity_categories"], t["advertiser_spots"], BUSINESS_LINES
-            )
-
-        return pick
-
-    def activity(t: Tables) -> DataFrame:
-        resolved = cohorts.resolve_activity_types(t["site_activity"], t["activity_categories"])
-        return cohorts.filter_business_line_conversions(resolved, t["activity_categories"], BUSINESS_LINES)
-
-    s = _variant(
-        spark,
-        data_dir,
-        "business_line",
-        ad_impressions=touches("ad_impressions"),
-        ad_clicks=touches("ad_clicks"),
-        site_activity=activity,
-    )
-    return _journey_rows(s.journeys)
+    return _journey_rows(study_for(spark, data_dir, StudyConfig(business_lines=BUSINESS_LINES)).journeys)
 
 
 def campaign_excluded_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,20 +272,7 @@ def ratio_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_fraction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Journeys built from the logs of a seeded 10% of users (draws below the fraction)."""
-    seed = StudyConfig().sample_seed
-
-    def keep(name):
-        return lambda t: sampling.sample_users(t[name], USER_FRACTION, seed)
-
-    s = _variant(
-        spark,
-        data_dir,
-        "user_fraction",
-        ad_impressions=keep("ad_impressions"),
-        ad_clicks=keep("ad_clicks"),
-        site_activity=keep("site_activity"),
-    )
-    return _journey_rows(s.journeys)
+    return _journey_rows(study_for(spark, data_dir, StudyConfig(user_fraction=USER_FRACTION)).journeys)
 
 
 def exact_ratio_sample(spark: SparkSession, data_dir: str) -> DataFrame:

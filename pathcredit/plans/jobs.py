@@ -9,8 +9,9 @@ not a rebuild of the whole study.  Rerunning a run id replaces its outputs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,11 +212,25 @@ DASHBOARD_TABLES = (
 def dashboard_datasets_job(spark: SparkSession, tables: Tables, config: StudyConfig, target: RunTarget) -> DataFrame:
     """Derive the dashboard datasets from a finished attribution run and save them with the run.
 
+    Datasets about labels hold both grains, told apart by ``grain``
+    (``channel`` or ``sub_channel``); the frequency response by period holds days,
+    weeks and months, told apart by ``period``.
     Returns the manifest (table, client, run_id, rows) of the saved datasets.
     """
     study = Study(tables, config, stages=_stages_from(spark, target))
     scorecard = target.read(spark, "scorecard")
-    response = dashboard.frequency_response(study.sample, "channel")
+
+    def both_grains(build: Callable[[str], DataFrame]) -> DataFrame:
+        channel, sub_channel = (build(by).withColumn("grain", F.lit(by)) for by in ("channel", "sub_channel"))
+        return channel.unionByName(sub_channel)
+
+    def by_period(by: str) -> DataFrame:
+        parts = [
+            dashboard.frequency_response_by_period(study.sample, by, p).withColumn("period", F.lit(p))
+            for p in ("day", "week", "month")
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
     target.write(
         {
             "daily_totals": dashboard.daily_totals(target.read(spark, "daily_performance")),
@@ -223,12 +238,16 @@ def dashboard_datasets_job(spark: SparkSession, tables: Tables, config: StudyCon
             "conversion_hour_matrix": dashboard.conversion_hour_matrix(study.converter_profile),
             "cumulative_path_curve": dashboard.cumulative_path_curve(target.read(spark, "path_lengths")),
             "attribution_gain": dashboard.attribution_gain(scorecard),
-            "frequency_response": response,
-            "frequency_response_by_period": dashboard.frequency_response_by_period(study.sample, "channel", "day"),
-            "frequency_cost": dashboard.frequency_cost(response, scorecard),
-            "funnel_position": dashboard.funnel_position(study.sample, "channel"),
+            "frequency_response": both_grains(lambda by: dashboard.frequency_response(study.sample, by)),
+            "frequency_response_by_period": both_grains(by_period),
+            "frequency_cost": both_grains(
+                lambda by: dashboard.frequency_cost(dashboard.frequency_response(study.sample, by), scorecard, by)
+            ),
+            "funnel_position": both_grains(lambda by: dashboard.funnel_position(study.sample, by)),
             "average_frequency": dashboard.average_frequency(study.sample, scorecard),
-            "time_to_convert_quantiles": dashboard.time_to_convert_quantiles(study.journeys, "channel"),
+            "time_to_convert_quantiles": both_grains(
+                lambda by: dashboard.time_to_convert_quantiles(study.journeys, by)
+            ),
             "lookback_profile": dashboard.lookback_profile(study.journeys),
             "lookahead_profile": dashboard.lookahead_profile(study.journeys),
             "sub_channel_overlap": dashboard.sub_channel_overlap(study.sample),
