@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pathcredit.functions.lineage import stored
-from pathcredit.llm import decontamination, quality, queries, secrets, simhash
+from pathcredit.llm import decontamination, packing, quality, queries, secrets, simhash
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents with their places in training sequences."""
-    return queries.pack(docs)
+    """Token ids of the documents' pieces, with their places in training sequences."""
+    pieces = packing.token_pieces(docs, queries.default_tokenizer(), queries.SEQUENCE_LENGTH)
+    return packing.place(stored(pieces), queries.SEQUENCE_LENGTH)
 
 
 STAGES = [

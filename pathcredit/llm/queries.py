@@ -96,13 +96,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """Document pieces with their places in training sequences."""
-    return pack(read(spark, folder, "documents"), tokenizer)
-
-
-def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Places of the documents' pieces, with a checksum instead of the token ids."""
-    pieces = packing.token_pieces(docs, tokenizer or default_tokenizer(), SEQUENCE_LENGTH)
+    """Places of the documents' pieces in training sequences, with a checksum instead of the token ids."""
+    pieces = packing.token_pieces(read(spark, folder, "documents"), tokenizer or default_tokenizer(), SEQUENCE_LENGTH)
     summed = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
     return packing.place(summed, SEQUENCE_LENGTH)
 
