@@ -1,11 +1,13 @@
 """Secret scans that look through nested encodings.
 
-Every text is scanned as it stands.  Then a worklist unwraps its encoded parts
-(url escapes, Unicode escapes, base64 and compressed data inside base64) and
-scans each layer again until nothing new appears.  Within one encoded part, a
-layer that was seen before is not unwrapped twice, so encodings that lead back to
-themselves end; a part that occurs again is found at each of its places.  Finds
-in inner layers are mapped to the span of the outer text that encodes them.
+Every text is scanned as it stands.  Then a worklist unwraps it and scans each
+layer again until nothing new appears.  Url and Unicode escapes are decoded in
+place, so a secret is found even if only some of its characters are escaped, and
+a map of positions leads each find back to just the characters that encode it.
+Base64, with or without compressed data inside, becomes a layer of its own, whose
+finds take the span of the whole encoded part.  Escapes only ever shrink a text,
+and no part is unwrapped twice to the same content, so encodings that lead back
+to themselves end; a part that occurs again is found at each of its places.
 
 Each row is handled on its own: no shuffle, and a lost task is simply rerun.
 
@@ -21,8 +23,10 @@ import binascii
 import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from urllib.parse import unquote_to_bytes
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +41,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE, MIN_ACCESS = 6, 20
 
-# Escapes with the characters around them up to white space; each match starts where a run does, so scans stay linear.
-_PERCENT = re.compile(r"(?<![^\s%])[^\s%]*+(?:%[0-9A-Fa-f]{2}[^\s%]*+)+")
-_UNICODE = re.compile(r"(?<![^\s\\])[^\s\\]*+(?:\\u[0-9A-Fa-f]{4}[^\s\\]*+)+")
+_ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 
 
@@ -86,20 +88,47 @@ def _from_base64(part: str) -> str | None:
     return _readable(data)
 
 
-def _from_unicode(part: str) -> str:
-    text = re.sub(r"\\u([0-9A-Fa-f]{4})", lambda m: chr(int(m[1], 16)), part)
-    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+@dataclass
+class Layer:
+    """A decoded text, and where in the outer text each of its characters starts and ends."""
+
+    text: str
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def outer(self, start: int, end: int) -> tuple[int, int]:
+        return int(self.starts[start]), int(self.ends[end - 1])
+
+
+def _unescaped(run: re.Match) -> tuple[str, list[int]]:
+    """The text of a run of escapes, and how many characters encode each of its own."""
+    if run[1]:
+        # Bytes that are no UTF-8 stay apart as one character each.
+        text = unquote_to_bytes(run[0]).decode("utf-8", "surrogateescape")
+        return text, [3 * len(c.encode("utf-8", "surrogateescape")) for c in text]
+    units = b"".join(int(code, 16).to_bytes(2, "little") for code in run[0].split("\\u")[1:])
+    text = units.decode("utf-16-le", "surrogatepass")
+    return text, [12 if ord(c) > 0xFFFF else 6 for c in text]
+
+
+def without_escapes(layer: Layer) -> Layer | None:
+    """The layer with all its escapes decoded in place; None if it has none."""
+    parts, widths, at = [], [], 0
+    for run in _ESCAPES.finditer(layer.text):
+        text, own = _unescaped(run)
+        parts += [layer.text[at : run.start()], text]
+        widths += [np.ones(run.start() - at, np.int64), np.array(own, np.int64)]
+        at = run.end()
+    if not parts:
+        return None
+    parts.append(layer.text[at:])
+    width = np.concatenate([*widths, np.ones(len(layer.text) - at, np.int64)])
+    end = np.cumsum(width)
+    return Layer("".join(parts), layer.starts[end - width], layer.ends[end - 1])
 
 
 def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and content of the parts of ``text`` that one decoding step unwraps."""
-    if "%" in text:
-        for m in _PERCENT.finditer(text):
-            if (inner := _readable(unquote_to_bytes(m[0]))) is not None:
-                yield m.start(), m.end(), inner
-    if "\\u" in text:
-        for m in _UNICODE.finditer(text):
-            yield m.start(), m.end(), _from_unicode(m[0])
+    """Start, end and content of the base64 parts of ``text``."""
     for m in _BASE64.finditer(text):
         if (inner := _from_base64(m[0])) is not None:
             yield m.start(), m.end(), inner
@@ -109,15 +138,23 @@ def all_finds(text: str) -> tuple[list[Find], list[Find]]:
     """Finds in plain sight, and those that only inner layers show, mapped to the outer text."""
     plain = direct_finds(text)
     hidden: set[Find] = set()
-    for start, end, first in encoded_parts(text):
-        outer = text[start:end]
-        seen, work = {outer, first}, [first]
-        while work:
-            layer = work.pop()
-            hidden.update((kind, start, end) for kind, s, e in direct_finds(layer) if layer[s:e] not in outer)
-            inner = {part for _, _, part in encoded_parts(layer)} - seen
-            seen |= inner
-            work += inner
+    seen: set[tuple[int, int, str]] = set()
+    places = np.arange(len(text) + 1)
+    work = [Layer(text, places[:-1], places[1:])]
+    while work:
+        layer = work.pop()
+        if layer.text is not text:
+            for kind, s, e in direct_finds(layer.text):
+                start, end = layer.outer(s, e)
+                if text[start:end] != layer.text[s:e]:
+                    hidden.add((kind, start, end))
+        if (inner := without_escapes(layer)) is not None:
+            work.append(inner)
+        for s, e, content in encoded_parts(layer.text):
+            start, end = layer.outer(s, e)
+            if content and (start, end, content) not in seen:
+                seen.add((start, end, content))
+                work.append(Layer(content, np.full(len(content), start), np.full(len(content), end)))
     return plain, sorted(hidden.difference(plain), key=_place)
 
 
