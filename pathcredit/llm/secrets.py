@@ -19,7 +19,6 @@ ones, since callers name them.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -41,8 +40,14 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE, MIN_ACCESS = 6, 20
 
-_ESCAPES = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|(?:\\u[0-9A-Fa-f]{4})+")
+# Both start with a plain character, which lets the search skip to it.
+_ESCAPES = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*|\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4})*")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Lines that base64 could be wrapped into; what follows the last one up to the line's end may close a string.
+_LINES = re.compile(
+    r"""(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++(?=={0,2}["']?[,;)]?[ \t]*+(?:\r?\n|\Z)))++={0,2}"""
+)
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 
 
 def direct_finds(text: str) -> list[Find]:
@@ -54,15 +59,6 @@ def direct_finds(text: str) -> list[Find]:
     return found
 
 
-def _readable(data: bytes) -> str | None:
-    """The bytes as text, unless they look like anything but text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text) else None
-
-
 def _unpacked(data: bytes) -> bytes | None:
     """Contents of zlib or gzip data."""
     if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or int.from_bytes(data[:2], "big") % 31):
@@ -73,19 +69,35 @@ def _unpacked(data: bytes) -> bytes | None:
         return None
 
 
-def _from_base64(part: str) -> str | None:
+def _from_base64(part: str) -> str:
+    """The part's content as text, unpacked if it is compressed; bytes that are no UTF-8 are replaced."""
     body = part.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
-    except binascii.Error:
-        return None
+    body = body[: len(body) - (len(body) % 4 == 1)]  # a single last character holds no byte
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
     seen = set()
     while (inner := _unpacked(data)) is not None and inner not in seen:
         seen.add(inner)
         data = inner
-    return _readable(data)
+    return data.decode("utf-8", "replace")
+
+
+def _wrapped(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and joined lines of base64 that is wrapped at one width.
+
+    The first line may be shorter or longer, since other text can stand before
+    the data or belong to it; the last one may be shorter.
+    """
+    for m in _LINES.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, *m.span())]
+        widths = [b - a for a, b in lines]
+        at = 0
+        while at < len(lines) - 1:
+            last = at + 1
+            while last < len(lines) - 1 and widths[last + 1] <= widths[last] == widths[at + 1]:
+                last += 1
+            for first in {at, at + (widths[at] != widths[at + 1])} - {last}:
+                yield lines[first][0], lines[last][1], "".join(text[a:b] for a, b in lines[first : last + 1])
+            at = last
 
 
 @dataclass
@@ -102,7 +114,7 @@ class Layer:
 
 def _unescaped(run: re.Match) -> tuple[str, list[int]]:
     """The text of a run of escapes, and how many characters encode each of its own."""
-    if run[1]:
+    if run[0][0] == "%":
         # Bytes that are no UTF-8 stay apart as one character each.
         text = unquote_to_bytes(run[0]).decode("utf-8", "surrogateescape")
         return text, [3 * len(c.encode("utf-8", "surrogateescape")) for c in text]
@@ -113,6 +125,8 @@ def _unescaped(run: re.Match) -> tuple[str, list[int]]:
 
 def without_escapes(layer: Layer) -> Layer | None:
     """The layer with all its escapes decoded in place; None if it has none."""
+    if "%" not in layer.text and "\\u" not in layer.text:
+        return None
     parts, widths, at = [], [], 0
     for run in _ESCAPES.finditer(layer.text):
         text, own = _unescaped(run)
@@ -128,10 +142,11 @@ def without_escapes(layer: Layer) -> Layer | None:
 
 
 def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
-    """Start, end and content of the base64 parts of ``text``."""
+    """Start, end and content of the base64 parts of ``text``, wrapped ones first as a whole, then by line."""
+    for start, end, part in _wrapped(text):
+        yield start, end, _from_base64(part)
     for m in _BASE64.finditer(text):
-        if (inner := _from_base64(m[0])) is not None:
-            yield m.start(), m.end(), inner
+        yield m.start(), m.end(), _from_base64(m[0])
 
 
 def all_finds(text: str) -> tuple[list[Find], list[Find]]:
