@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 BLOCK, ALLOW = "block", "allow"
 
-# Words in urls that mark a page as a bad example for the tree.
-SPAM_TERMS = ("casino", "pills", "bets", "viagra", "payday", "jackpot")
+# Whole words in urls that mark a page as a bad example for the tree.
+SPAM_TERMS = ("spam", "casino", "pills", "bets", "viagra", "payday", "jackpot")
 
 
 def url_host(url: Column) -> Column:
@@ -100,7 +100,8 @@ def filter_urls(
     """One row per page: its id, host, path, rule, verdict, template and the template's bad share.
 
     ``bad`` labels a page true or false, or null where nothing is known; by
-    default urls with spam words are bad and those that a rule allows are good.
+    default urls with spam words are bad, and all others are good unless a rule
+    blocks them.
     Segments beyond ``depth`` do not split templates further, and a segment needs
     ``min_labelled`` labelled pages for a branch of its own.  ``prior`` holds
     the bad and good pages that every template is taken to have besides its own.
@@ -113,8 +114,9 @@ def filter_urls(
     ).select("page_id", "url", "bad_page", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("decided", longest_rule(F.col("host"), F.col("path"), rules))
     if bad is None:
-        spam = F.lower(F.coalesce("url", F.lit(""))).rlike("|".join(SPAM_TERMS))
-        rows = rows.withColumn("bad_page", F.when(spam, True).when(F.col("decided.verdict") == ALLOW, False))
+        spam = F.lower(F.coalesce("url", F.lit(""))).rlike(f"(?<![a-z0-9])({'|'.join(SPAM_TERMS)})(?![a-z0-9])")
+        blocked = F.coalesce(F.col("decided.verdict") == BLOCK, F.lit(False))
+        rows = rows.withColumn("bad_page", F.when(spam, True).when(~blocked, False))
     segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, depth)
     rows = rows.withColumn("segments", segments).withColumn("branch", F.concat_ws("/", "host", "segments"))
     branches = rows.groupBy("branch", "host", "segments").agg(
