@@ -4,9 +4,9 @@ A turn is written as ``<role>text</turn>`` and a line feed.  Inside roles and
 texts the characters ``\\``, ``<`` and ``>`` are written ``\\b``, ``\\l`` and
 ``\\g``, so no text can forge a marker and every text can be read back.
 
-Prefix sums of the turns' token counts deal the turns out to windows, whole
-turns only.  Every window repeats the conversation's system turn and the last
-few turns before it as context.  The loss mask covers assistant texts where
+A window ends at the last turn that still fits the budget, so a conversation is
+cut only where it must be, and between whole turns.  Every later window repeats
+the conversation's system turn and the last few turns before it as context.  The loss mask covers assistant texts where
 they first appear, never where they are repeated.
 
 Defined results: a null text or role is empty; rows with the same turn number
@@ -62,6 +62,21 @@ def _mask(turns: Column) -> Column:
     return F.aggregate(turns, empty, add, lambda s: s["spans"])
 
 
+def _window_starts(costs: Column, system_tokens: Column, first_new: Column, budget: int) -> Column:
+    """Positions of the turns that start a window after the first one."""
+
+    def add(state: Column, t: Column) -> Column:
+        total = state["total"] + t["tokens"]
+        cut = (total > budget) & (t["position"] > first_new)
+        return F.struct(
+            F.when(cut, system_tokens + t["context_tokens"] + t["tokens"]).otherwise(total).alias("total"),
+            F.when(cut, F.concat(state["starts"], F.array(t["position"]))).otherwise(state["starts"]).alias("starts"),
+        )
+
+    empty = F.struct(F.lit(0).cast("bigint").alias("total"), F.array().cast("array<int>").alias("starts"))
+    return F.aggregate(costs, empty, add, lambda s: s["starts"])
+
+
 def format_conversations(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -74,10 +89,10 @@ def format_conversations(
 ) -> DataFrame:
     """One row per window: conv_id, window, text, loss (spans), n_context (leading turns shown before) and n_tokens.
 
-    Besides the system turn and at most ``history_tokens`` of context, a
-    window holds new turns up to the rest of ``budget``: turns whose prefix sum
-    ends in the same half of that rest go together, which with the one turn
-    that crosses into the half never exceeds it.
+    A window that does not start the conversation shows its system turn and up
+    to ``history_turns`` turns of context: the turn just before whenever both fit
+    ``budget``, so a reply keeps its prompt, and more while the context has at
+    most ``history_tokens``.
     """
     rows = turns.select(
         F.col(conversation).alias("conv_id"),
@@ -91,21 +106,29 @@ def format_conversations(
     rows = rows.withColumn("position", F.row_number().over(order))
     rows = rows.withColumn("is_system", (F.col("position") == 1) & (F.col("role") == "system"))
     system_tokens = F.first(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(so_far)
-    rows = rows.withColumn("half", F.greatest((F.lit(budget - history_tokens) - system_tokens) / 2, F.lit(1.0)).cast("bigint"))
-    rows = rows.withColumn("long", F.col("tokens") > F.col("half"))
-    # A long turn ends the window before it and starts a new one after it.
-    breaks = F.sum(F.col("long").cast("int")).over(so_far) * 2 - F.col("long").cast("int")
-    ends = F.floor(F.sum(F.when(F.col("long") | F.col("is_system"), 0).otherwise(F.col("tokens"))).over(so_far) / F.col("half"))
-    rows = rows.withColumn("group", F.struct(breaks.alias("b"), F.when(F.col("long"), 0).otherwise(ends).alias("e")))
-    starts = F.coalesce(F.col("group") != F.lag("group").over(order), F.lit(True))
-    rows = rows.withColumn("starts", starts).withColumn("window", F.sum(F.col("starts").cast("int")).over(so_far) - 1)
+    rows = rows.withColumn("system_tokens", system_tokens).withColumn("first_new", F.when(F.col("system_tokens") > 0, 2).otherwise(1))
+    # The context that each turn would get if a window started with it.
+    before, n_context, context_tokens = F.lit(0), F.lit(0), F.lit(0).cast("bigint")
+    for k in range(1, history_turns + 1):
+        before = before + F.lag("tokens", k).over(order)
+        fits = (F.col("position") - k >= F.col("first_new")) & (F.col("system_tokens") + before + F.col("tokens") <= budget)
+        if k > 1:
+            fits = fits & (before <= history_tokens)
+        n_context, context_tokens = F.when(fits, k).otherwise(n_context), F.when(fits, before).otherwise(context_tokens)
+    rows = rows.withColumn("n_context", n_context).withColumn("context_tokens", context_tokens)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    costs = F.collect_list(F.struct("position", "tokens", "context_tokens")).over(whole)
+    # The fold runs once per conversation, on its first row.
+    cuts = F.when(F.col("position") == 1, _window_starts(costs, F.col("system_tokens"), F.col("first_new"), budget))
+    rows = rows.withColumn("cuts", cuts)
+    rows = rows.withColumn("cuts", F.first("cuts").over(so_far))
+    rows = rows.withColumn("window", F.size(F.filter("cuts", lambda c: c <= F.col("position")))).drop("cuts")
+    rows = rows.withColumn("starts", F.coalesce(F.col("window") != F.lag("window").over(order), F.lit(True)))
     # The windows that show a turn: its own, and those that start within the next few turns.
     shown = [F.struct(F.col("window").alias("window"), F.lit(False).alias("context"))]
-    between = F.col("tokens")
     for k in range(1, history_turns + 1):
-        near = F.lead("starts", k).over(order) & (between <= history_tokens) & ~F.col("is_system")
+        near = F.lead("starts", k).over(order) & (F.lead("n_context", k).over(order) >= k)
         shown.append(F.when(near, F.struct(F.lead("window", k).over(order).alias("window"), F.lit(True).alias("context"))))
-        between = between + F.coalesce(F.lead("tokens", k).over(order), F.lit(0))
     rows = rows.withColumn("shown", F.array_compact(F.array(*shown))).withColumn("shown", F.explode("shown"))
     one = F.struct("position", F.col("shown.context").alias("context"), "role", "text", "tokens")
     windows = rows.groupBy("conv_id", F.col("shown.window").alias("window")).agg(F.sort_array(F.collect_list(one)).alias("turns"))
