@@ -32,6 +32,9 @@ CONVERSION_COLUMNS = (
 )
 
 
+FAR_FUTURE = "9999-12-31 00:00:00"
+
+
 def touched_users(touches: DataFrame) -> DataFrame:
     """Distinct users with a touch (deduplicated map-side before the shuffle)."""
     return touches.select("user_id").distinct()
@@ -171,12 +174,14 @@ def last_click_derived(journeys: DataFrame) -> DataFrame:
 
     Ties in time go to the higher ``touch_id``, then the smallest (channel,
     sub_channel).  One aggregate: the smallest struct of (no-click flag,
-    negated time, negated id, labels) is the chosen touch.
+    time left until a far day, negated id, labels) is the chosen touch.  Times are
+    compared as they are written, so a clock change in the session's zone
+    does not reorder them.
     """
     c = journeys.filter("converted")
     key = F.struct(
         F.when(F.col("kind") == F.lit(CLICK), F.lit(0)).otherwise(F.lit(1)).alias("_noclick"),
-        (-F.unix_micros(F.col("event_time").cast("timestamp"))).alias("_t"),
+        (F.lit(FAR_FUTURE).cast("timestamp_ntz") - F.col("event_time").cast("timestamp_ntz")).alias("_t"),
         (-F.col("touch_id")).alias("_id"),
         F.col("channel"),
         F.col("sub_channel"),

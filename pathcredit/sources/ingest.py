@@ -12,14 +12,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pathcredit.functions.columns import identified_user
 from pathcredit.functions.lineage import path_exists, stored
 from pathcredit.operators.cohorts import dated_between, union_touches
 from pathcredit.sources.feeds import NOT_SEARCH_KEYWORD, with_touch_dates
+from pathcredit.sources.schemas import SCHEMAS
 
 TOUCH_TABLE_COLUMNS = (
     "touch_id",
@@ -39,6 +42,9 @@ TOUCH_TABLE_COLUMNS = (
     "city_id",
 )
 
+_LOG_TYPES = {f.name: f.dataType for f in SCHEMAS["ad_clicks"].fields}
+_DATE_KEY_TYPES = {"kind": T.StringType(), "date": T.DateType(), "week": T.StringType(), "month": T.StringType()}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables (``spark.checkpoint.dir``)."""
@@ -84,9 +90,26 @@ def write_touch_table(touches: DataFrame, path: str) -> None:
     )
 
 
-def read_touch_table(spark: SparkSession, path: str) -> DataFrame:
-    """The touch table; the month partition is read back as text (partition discovery would make it a number)."""
-    return spark.read.parquet(path).withColumn("month", F.col("month").cast("string")).select(*TOUCH_TABLE_COLUMNS)
+def touch_schema(columns: Sequence[str] = TOUCH_TABLE_COLUMNS) -> T.StructType:
+    """Types of touch table columns; the month stays text, which partition discovery would make a number."""
+    types = _LOG_TYPES | _DATE_KEY_TYPES
+    return T.StructType([T.StructField(name, types[name]) for name in columns])
+
+
+def read_touch_table(spark: SparkSession, path: str, columns: Sequence[str] = TOUCH_TABLE_COLUMNS) -> DataFrame:
+    """The touch table at ``path``; a table without any touch, or not written yet, is empty."""
+    schema = touch_schema(columns)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*columns)
+
+
+def empty_months(spark: SparkSession, path: str, months: Sequence[str]) -> None:
+    """Leaves no rows in the given months of the table; months that it does not hold are skipped."""
+    schema = touch_schema([c for c in TOUCH_TABLE_COLUMNS if c != "month"])
+    for month in months:
+        if path_exists(spark, f"{path}/month={month}"):
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/month={month}")
 
 
 def ingest_touch_logs(
@@ -95,14 +118,18 @@ def ingest_touch_logs(
     """Load the window's touches into the table at ``path`` and return the window's rows from it.
 
     Months are replaced whole, so the table's other days of the first and last
-    month are written again with the window's.
+    month are written again with the window's.  A month that has no touches any
+    more is emptied.
     """
     months = sorted({f"{d.year:04d}{d.month:02d}" for d in _days(start, end)})
     touches = touch_table(impressions, clicks, start, end)
     if path_exists(spark, path):
         others = read_touch_table(spark, path).filter(F.col("month").isin(months) & ~dated_between(start, end))
         touches = touches.unionByName(stored(others))
+    touches = stored(touches)
+    present = {r["month"] for r in touches.select("month").distinct().collect()}
     write_touch_table(touches, path)
+    empty_months(spark, path, [m for m in months if m not in present])
     return read_touch_table(spark, path).filter(F.col("month").isin(months) & dated_between(start, end))
 
 

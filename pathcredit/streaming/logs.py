@@ -21,9 +21,11 @@ from pathcredit.functions.columns import CLICK, IMPRESSION, identified_user
 from pathcredit.functions.lineage import is_folder, path_exists
 from pathcredit.operators.channels import map_by_placement
 from pathcredit.sources.feeds import NOT_SEARCH_KEYWORD, with_touch_dates
+from pathcredit.sources.ingest import read_touch_table
 from pathcredit.sources.schemas import SCHEMAS
 
 MAX_LATE_DAYS = 4  # a line logged longer after its event does not count in the daily volumes
+VOLUME_SCHEMA = "date date, channel string, sub_channel string, impressions bigint, clicks bigint"
 COUNTED_COLUMNS = ("touch_id", "date", "channel", "sub_channel", "kind")
 
 
@@ -142,12 +144,12 @@ def start_touch_ingest(
 
 
 def read_daily_channel_volumes(spark: SparkSession, table: str) -> DataFrame:
-    """The volume table kept by :func:`start_daily_channel_volumes`."""
-    return spark.read.parquet(f"{table}/volumes").select(
-        F.col("date").cast("date").alias("date"), "channel", "sub_channel", "impressions", "clicks"
-    )
+    """The volume table kept by :func:`start_daily_channel_volumes`; empty as long as no touch has arrived."""
+    if not path_exists(spark, f"{table}/volumes"):
+        return spark.createDataFrame([], VOLUME_SCHEMA)
+    return spark.read.schema(VOLUME_SCHEMA).parquet(f"{table}/volumes")
 
 
 def read_touch_ingest(spark: SparkSession, table: str) -> DataFrame:
     """The touch table kept by :func:`start_touch_ingest`, month read back as text."""
-    return spark.read.parquet(table).withColumn("month", F.col("month").cast("string")).select(*INGEST_COLUMNS)
+    return read_touch_table(spark, table, INGEST_COLUMNS)

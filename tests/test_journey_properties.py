@@ -11,7 +11,7 @@ from pathcredit.operators import channels, journeys
 T0 = dt.datetime(2025, 3, 20, 10, 0, 0)
 HIER = [(1, 9, 9, "D", "X"), (2, 9, 9, "S", "Y"), (2, 9, 9, "S", "Z"), (2, 9, 9, "S", "Y")]
 TOUCH = "touch_id bigint, user_id string, event_time timestamp_ntz, kind string, placement_id bigint"
-CONV = "conversion_id bigint, user_id string, event_time timestamp_ntz, revenue decimal(18,4), placement_id bigint, keyword_id string, os_id bigint, browser_id bigint"
+CONV = "conversion_id bigint, user_id string, event_time timestamp_ntz, revenue decimal(18,4), placement_id bigint, keyword_id string, os_id bigint, browser_id bigint, site_id bigint"
 PAIRS = {1: [("D", "X")], 2: [("S", "Y"), ("S", "Z")]}
 
 touch_rows = st.lists(
@@ -71,7 +71,7 @@ def test_journeys_follow_the_rules(spark, touches, convs):
     h = spark.createDataFrame(HIER, "placement_id bigint, campaign_id bigint, site_id bigint, channel string, sub_channel string")
     crow = {}
     for cid, u, s in convs:
-        crow.setdefault(cid, (cid, u, T0 + dt.timedelta(seconds=s), None, 0, "0", 1, 1))
+        crow.setdefault(cid, (cid, u, T0 + dt.timedelta(seconds=s), None, 0, "0", 1, 1, 0))
     c = spark.createDataFrame(list(crow.values()), CONV)
     mapped = channels.dedupe_touches(channels.map_by_placement(t, h, "left"))
     warm = spark.createDataFrame([], "user_id string")

@@ -1,6 +1,7 @@
 """Nothing that belongs to a study gets lost: late lines, other days of a month, reruns, changed files and missing columns."""
 
 import datetime as dt
+import os
 import shutil
 import tempfile
 
@@ -73,12 +74,13 @@ def test_missing_columns_of_files_are_noticed(spark, sf0001):
 
 
 def test_new_log_files_are_seen_in_the_same_session(spark, sf0001):
-    folder = tempfile.mkdtemp(prefix="grown-") + "/tables"
-    shutil.copytree(sf0001, folder)
+    folder = tempfile.mkdtemp(prefix="grown-")
+    for name in os.listdir(sf0001):
+        if name != "ad_impressions.parquet":
+            shutil.copyfile(f"{sf0001}/{name}", f"{folder}/{name}")
     table = f"{folder}/ad_impressions.parquet"
     imps = Tables(spark, sf0001)["ad_impressions"]
     half = F.pmod(F.xxhash64("user_id"), F.lit(2))
-    shutil.move(table, f"{folder}/unused.parquet")
     imps.filter(half == 0).write.parquet(table)
     before = catalog.journeys(spark, folder).count()
     imps.filter(half == 1).write.mode("append").parquet(table)
