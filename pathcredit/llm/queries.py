@@ -9,12 +9,13 @@ small and comparable.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathcredit.functions.lineage import stored
-from pathcredit.llm import decontamination, packing, passages, quality, repeats, scoring, secrets, simhash, urls
+from pathcredit.functions.lineage import checkpoint_folder, stored
+from pathcredit.llm import decontamination, packing, passages, quality, repeats, scoring, secrets, simhash, urls, warc
 
 SEQUENCE_LENGTH = 2048
 
@@ -105,3 +106,18 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of document and benchmark item where the document holds the item."""
     return decontamination.find_contained(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to WARC archives in the shared folder and read back, as the archives describe them."""
+    spark.dataSource.register(warc.WarcSource)
+    archives = f"{checkpoint_folder(spark)}/archives/{uuid.uuid4().hex}"
+    records = warc.with_revisits(read(spark, folder, "pages"), "page_id", "url", F.col("html"))
+    records.write.format("warc").mode("append").save(archives)
+    return spark.read.format("warc").option("payload", "false").load(archives).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
