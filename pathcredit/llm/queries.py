@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.functions.lineage import checkpoint_folder, stored
-from pathcredit.llm import decontamination, packing, passages, quality, repeats, scoring, secrets, simhash, urls, warc
+from pathcredit.llm import decontamination, packing, passages, phrases, quality, repeats, scoring, secrets, simhash, urls, warc
 
 SEQUENCE_LENGTH = 2048
 
@@ -121,3 +121,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read(spark, folder, "documents"))
