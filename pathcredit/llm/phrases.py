@@ -27,16 +27,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.lineage import stored
-from pathcredit.llm.words import CHUNK_BYTES, Texts, mixed, sequence_hashes, spread, texts, word_hashes, words
+from pathcredit.llm.words import Texts, mixed, sequence_hashes, spread, texts, word_hashes, words
 
 UNKNOWN = "und"
 SCALE = 1_000_000  # the highest score, of words that never occur apart
 COUNTS = "lang string, phrase string, hash long, n long"
 BITS = 26  # a bit set has 2^26 bits, eight megabytes
+CHUNK_BYTES = 2 << 20  # text that a task counts at a time
 STEPS_PER_OCTAVE = 4  # thresholds are tried at these steps of the score
 
 _BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
@@ -49,7 +51,7 @@ _PLAIN[list(_BREAKS)] = 10
 def _parts(rows: Texts) -> Iterator[Texts]:
     """The rows with plain characters; a very long row comes in parts that end where a piece ends."""
     data = _PLAIN[rows.data]
-    if len(data) <= 2 * CHUNK_BYTES:
+    if len(data) <= CHUNK_BYTES:
         yield Texts(rows.first_row, data, rows.offsets)
         return
     ends = np.flatnonzero(data == 10) + 1  # only a single row is longer than a chunk
@@ -96,7 +98,7 @@ def _count(length: int, wanted: Callable[[np.ndarray], np.ndarray] | None):
         for batch in batches:
             names = batch.column("lang").to_pylist()
             seeds = np.array([_language_hash(x) for x in names], np.uint64)
-            for rows in (part for chunk in texts(batch.column("text")) for part in _parts(chunk)):
+            for rows in (part for chunk in texts(batch.column("text"), CHUNK_BYTES) for part in _parts(chunk)):
                 yield from counted(rows, names, seeds)
 
     def counted(rows: Texts, names: list[str], seeds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -105,27 +107,23 @@ def _count(length: int, wanted: Callable[[np.ndarray], np.ndarray] | None):
             return
         row = rows.first_row + found.row
         hashes = mixed(word_hashes(rows, found) + seeds[row])
-        # The words again, each followed by one space, so that a phrase is one stretch of bytes.
-        size = found.end - found.start + 1
-        content = np.append(rows.data, np.uint8(32))[spread(found.start, size)]
-        after = np.cumsum(size)
-        content[after - 1] = 32
-        begin = after - size
         # A phrase may start where all its words lie in one piece of one row.
         piece = np.cumsum(rows.data == 10, dtype=np.int64)[found.start] + row * (len(rows.data) + 1)
-        last = len(size) - length + 1
+        last = len(hashes) - length + 1
         starts = np.flatnonzero(piece[:last] == piece[length - 1 :])
         if wanted:
             starts = starts[wanted(hashes)[starts]]
-        _, code = np.unique(hashes, return_inverse=True)
+        _, first, code = np.unique(hashes, return_index=True, return_inverse=True)
+        vocabulary = _strings(rows.data, found.start[first], found.end[first])
         codes = code[starts]
         for i in range(1, length):  # numbers of the phrases' beginnings stay small
-            codes = np.unique(codes, return_inverse=True)[1] * len(size) + code[starts + i]
+            codes = np.unique(codes, return_inverse=True)[1] * len(first) + code[starts + i]
         _, where, n = np.unique(codes, return_index=True, return_counts=True)
         at = starts[where]
         whole = hashes if length == 1 else sequence_hashes(hashes, length)
         languages = pa.array([names[r] for r in row[at]], pa.string())
-        out = [languages, _strings(content, begin[at], after[at + length - 1] - 1), pa.array(whole[at].view(np.int64)), pa.array(n, pa.int64())]
+        phrase = pc.binary_join_element_wise(*[vocabulary.take(pa.array(code[at + i])) for i in range(length)], " ")
+        out = [languages, phrase, pa.array(whole[at].view(np.int64)), pa.array(n, pa.int64())]
         yield pa.RecordBatch.from_arrays(out, ["lang", "phrase", "hash", "n"])
         if length == 1:
             totals: dict[str, int] = {}
