@@ -38,9 +38,10 @@ UNKNOWN = "und"
 SCALE = 1_000_000  # the highest score, of words that never occur apart
 COUNTS = "lang string, phrase string, hash long, n long"
 BITS = 26  # a bit set has 2^26 bits, eight megabytes
-CHUNK_BYTES = 2 << 20  # text that a task counts at a time
+CHUNK_BYTES = 1 << 19  # text that a task counts at a time
 STEPS_PER_OCTAVE = 4  # thresholds are tried at these steps of the score
 
+_CELLS = 1 << 12  # numbers of 64 bits that one row of a bit set holds
 _BREAKS = b".,;:!?\x0a\x0b\x0c\x0d"
 # Lower case for A-Z, one line feed for every character that ends a piece.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -78,10 +79,19 @@ def _bit_set(spark: SparkSession, hashes: DataFrame):
     """A broadcast bit set of the column ``hash``; its size does not depend on the number of rows."""
     slot = F.shiftrightunsigned("hash", 64 - BITS)
     cells = hashes.select(F.shiftright(slot, 6).alias("cell"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
-    filled = cells.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
-    bits = np.zeros(1 << (BITS - 6), np.uint64)
-    bits[filled["cell"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64).view(np.uint64)
-    return spark.sparkContext.broadcast(bits)
+    filled = cells.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+
+    def packed(table: pa.Table) -> pa.Table:
+        cell = table["cell"].to_numpy()
+        bits = np.zeros(_CELLS, np.int64)
+        bits[cell % _CELLS] = table["bits"].to_numpy()
+        return pa.table({"part": cell[:1] // _CELLS, "bits": pa.array([bits.tobytes()][: len(cell)], pa.binary())})
+
+    parts = filled.groupBy(F.floor(F.col("cell") / _CELLS)).applyInArrow(packed, "part long, bits binary")
+    bits = np.zeros(1 << (BITS - 6), np.uint64).reshape(-1, _CELLS)
+    for part, content in parts.collect():
+        bits[part] = np.frombuffer(content, np.uint64)
+    return spark.sparkContext.broadcast(bits.ravel())
 
 
 def _language_hash(name: str) -> int:
