@@ -666,6 +666,22 @@ def journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.journey_build_job(spark, Tables(spark, data_dir), config, _target(spark, "journey-build"))
 
 
+def monthly_studies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One attribution study per month, each with its own warm-up, written under the month's name."""
+    from pathcredit.plans import many_studies
+    from pathcredit.sources.ingest import new_work_dir
+
+    return many_studies.monthly_studies_job(Tables(spark, data_dir), new_work_dir(spark, "monthly-studies"))
+
+
+def business_line_studies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One attribution study per business line, written under the line's name."""
+    from pathcredit.plans import many_studies
+    from pathcredit.sources.ingest import new_work_dir
+
+    return many_studies.business_line_studies_job(Tables(spark, data_dir), new_work_dir(spark, "business-line-studies"))
+
+
 def keyword_journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword-routed, capped study run through a table store (here a Parquet folder store)."""
     from pathcredit.plans import jobs
