@@ -78,7 +78,8 @@ class StudyConfig:
 
     What journeys hold: touches of ``dropped_sub_channels`` are left out, a
     converter's last touches in ``relabelled_sub_channels`` count as
-    impressions, and ``max_touches`` bounds the rows per user, label and kind.
+    impressions, and ``max_touches`` bounds the rows per user, label and kind;
+    ``max_sampled_touches`` does so in the model sample only.
 
     Which journeys the model sees, by ``sample_mode``: ``'ratio'`` (about
     ``sample_ratio`` non-converters per converter), ``'exact_ratio'``,
@@ -101,6 +102,7 @@ class StudyConfig:
     dropped_sub_channels: tuple[str, ...] = ()
     relabelled_sub_channels: tuple[str, ...] = ()
     max_touches: int | None = None
+    max_sampled_touches: int | None = None
     sample_mode: str = "ratio"
     max_converters: int = 50_000
     max_non_converters: int = 500_000
@@ -126,8 +128,8 @@ class StudyConfig:
             raise ValueError(f"unknown sample_mode {self.sample_mode!r}")
         if not 0 < self.user_fraction <= 1:
             raise ValueError("user_fraction must be above 0 and at most 1")
-        if self.max_touches is not None and self.max_touches < 1:
-            raise ValueError("max_touches must be positive")
+        if any(n is not None and n < 1 for n in (self.max_touches, self.max_sampled_touches)):
+            raise ValueError("a bound on touches must be positive")
         if self.sample_ratio <= 0:
             raise ValueError("sample_ratio must be positive")
         if self.credit_rule not in ("default", "even"):

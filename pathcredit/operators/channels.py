@@ -113,13 +113,15 @@ def map_by_keyword_placement(
     keyword_hierarchy: DataFrame,
     match_col: str = "search_campaign",
     how: str = "left",
+    drop_unknown_keywords: bool = True,
 ) -> DataFrame:
     """As :func:`map_by_keyword`, but a search click must match on placement too.
 
-    Search clicks whose keyword is not in the keyword feed are dropped.
+    Search clicks whose keyword is not in the keyword feed are dropped, or unmatched on request.
     """
     search, rest = split_search(touches)
-    search = _known_keywords(search, keywords)
+    if drop_unknown_keywords:
+        search = _known_keywords(search, keywords)
     labels = keyword_placement_labels(keywords, keyword_hierarchy, match_col)
     s = _left_label(search, labels, ["keyword_id", "placement_id"], how)
     r = map_by_placement(rest, hierarchy, how)
@@ -133,14 +135,16 @@ def map_by_placement_site(
     keyword_hierarchy: DataFrame,
     match_col: str = "search_campaign",
     how: str = "left",
+    drop_unknown_keywords: bool = True,
 ) -> DataFrame:
     """Non-search touches by (placement, site); search clicks by keyword with a paid-search default.
 
-    Search clicks need a keyword in the feed (else dropped); unmatched ones get
+    Search clicks need a keyword in the feed (else they are dropped, or unmatched on request); unmatched ones get
     ``Paid_Search`` / ``Other`` with ``how='left'``.
     """
     search, rest = split_search(touches)
-    search = _known_keywords(search, keywords)
+    if drop_unknown_keywords:
+        search = _known_keywords(search, keywords)
     s = _left_label(
         search, keyword_labels(keywords, keyword_hierarchy, match_col), ["keyword_id"], how, default=(PAID_SEARCH, OTHER)
     )
@@ -180,8 +184,12 @@ def label_by_route(
     mapping: str = "placement",
     match_col: str = "search_campaign",
     how: str = "left",
+    drop_unknown_keywords: bool = True,
 ) -> DataFrame:
-    """Channel and sub-channel by the chosen route."""
+    """Channel and sub-channel by the chosen route.
+
+    Routes that need a known keyword drop search clicks without one, unless told to keep them as unmatched.
+    """
     if mapping == "placement":
         return map_by_placement(rows, hierarchy, how)
     routes = {
@@ -191,7 +199,8 @@ def label_by_route(
     }
     if mapping not in routes:
         raise ValueError(f"unknown mapping {mapping!r}")
-    return routes[mapping](rows, hierarchy, keywords, keyword_hierarchy, match_col, how)
+    options = {} if mapping == "keyword" else {"drop_unknown_keywords": drop_unknown_keywords}
+    return routes[mapping](rows, hierarchy, keywords, keyword_hierarchy, match_col, how, **options)
 
 
 def label_touches(touches: DataFrame, hierarchy: DataFrame, *args, **options) -> DataFrame:

@@ -164,9 +164,10 @@ def last_click_recorded(profile: DataFrame, hierarchy: DataFrame, *args, **route
 
     It is labelled as a click, ``Other`` when unmapped.  Placement 0 means no
     credited ad and maps to ``Other``; a placement with several distinct pairs
-    gives one row per pair.
+    gives one row per pair.  A search conversion with an unknown keyword stays, as unmatched.
     """
-    return label_by_route(profile.withColumn("kind", F.lit(CLICK)), hierarchy, *args, **route).drop("kind")
+    clicks = profile.withColumn("kind", F.lit(CLICK))
+    return label_by_route(clicks, hierarchy, *args, **route, drop_unknown_keywords=False).drop("kind")
 
 
 def last_click_derived(journeys: DataFrame) -> DataFrame:

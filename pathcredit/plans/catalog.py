@@ -682,6 +682,20 @@ def business_line_studies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return many_studies.business_line_studies_job(Tables(spark, data_dir), new_work_dir(spark, "business-line-studies"))
 
 
+def gateway_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard of a study with brand search as a gateway, fitted on a bounded sample."""
+    from pathcredit.plans import jobs
+
+    return jobs.whole_study_job(Tables(spark, data_dir), jobs.gateway_config(), _target(spark, "gateway-study"))
+
+
+def search_route_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard of a study labelled by placement, site and keyword, without newsletters, with the cost file's revenue."""
+    from pathcredit.plans import jobs
+
+    return jobs.whole_study_job(Tables(spark, data_dir), jobs.search_route_config(), _target(spark, "search-route-study"))
+
+
 def keyword_journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword-routed, capped study run through a table store (here a Parquet folder store)."""
     from pathcredit.plans import jobs

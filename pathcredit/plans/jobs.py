@@ -9,7 +9,7 @@ not a rebuild of the whole study.  Rerunning a run id replaces its outputs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
-from pathcredit.operators import dashboard, paths, reports
+from pathcredit.operators import dashboard, paths, reports, sampling
 from pathcredit.plans.study import Study
 from pathcredit.sources import hierarchy
 from pathcredit.sources.sinks import read_run_table, run_manifest, write_run_tables
@@ -126,6 +126,52 @@ def keyword_journey_build_job(
     return store.read_result(spark, "journeys").select(*JOURNEY_COLUMNS)
 
 
+def whole_study_job(tables: Tables, config: StudyConfig, target: RunTarget) -> DataFrame:
+    """A study from raw logs to its scorecard, with the tables that explain it.
+
+    Writes the journeys, the converters of the reports, sampled and total user counts, the
+    coefficients, the daily performance and the scorecard.  Returns the scorecard as written.
+    """
+    spark = tables.spark
+    check_hierarchies(tables)
+    study = Study(tables, config)
+    # Fails before any log is read if the cost file lacks the revenue that the reports need.
+    reports.prepare_costs(tables["channel_costs"], require_revenue=study.revenue_from_costs)
+    target.write({"journeys": study.journeys})
+    target.write(
+        {
+            "sample_counts": sampling.sample_counts(study.journeys, study.sample),
+            "converter_profile": study.converter_profile,
+            "coefficients": study.coefficients,
+            "daily_performance": study.daily_performance,
+            "scorecard": study.scorecard,
+        }
+    )
+    study.release()
+    return target.read(spark, "scorecard")
+
+
+def gateway_config(
+    gateways: Sequence[str] = ("Brand_Search",), max_converters: int = 50_000, max_non_converters: int = 500_000
+) -> StudyConfig:
+    """A study in which a converter's last click in a gateway sub-channel only led them in, fitted on a bounded sample."""
+    gateways = tuple(gateways)
+    return StudyConfig(
+        relabelled_sub_channels=gateways,
+        gateway_sub_channels=gateways,
+        sample_mode="limit",
+        max_converters=max_converters,
+        max_non_converters=max_non_converters,
+    )
+
+
+def search_route_config(route: str = "placement_site", dropped: Sequence[str] = ("Newsletter",), cap: int = 100) -> StudyConfig:
+    """A study whose touches and last clicks are labelled by one search-aware route, with revenue from the cost file."""
+    return StudyConfig(
+        mapping=route, dropped_sub_channels=tuple(dropped), max_sampled_touches=cap, revenue_option="revenue_in_costs"
+    )
+
+
 ATTRIBUTION_TABLES = (
     "constant_features",
     "coefficients",

@@ -225,13 +225,15 @@ class Study:
     def sample(self) -> DataFrame:
         c = self.config
         if c.sample_mode == "all":
-            return self.journeys
-        if c.sample_mode == "limit":
+            drawn = self.journeys
+        elif c.sample_mode == "limit":
             drawn = sampling.sample_by_limit(self.journeys, c.max_converters, c.max_non_converters, c.sample_seed)
         else:
             draw = sampling.sample_by_ratio if c.sample_mode == "ratio" else sampling.sample_exact_ratio
             drawn = draw(self.journeys, c.sample_ratio, c.sample_seed)
-        return self._keep(drawn)
+        if c.max_sampled_touches:
+            drawn = journeys.cap_touches(drawn, c.max_sampled_touches)
+        return drawn if drawn is self.journeys else self._keep(drawn)
 
     @cached_property
     def feature_counts(self) -> DataFrame:
