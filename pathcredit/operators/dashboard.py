@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pathcredit.functions.columns import iso_week_key, month_key, seconds_between, weekday
+from pathcredit.functions.joins import broadcast_bounded
 from pathcredit.functions.ranking import exact_quantiles, label_grid, label_list
 
 WEEKDAYS = list(range(7))
@@ -20,6 +21,7 @@ HOURS = list(range(24))
 LOOK_HOURS = 168
 LOOK_BUCKET_HOURS = 4
 LOOK_BUCKETS = list(range(LOOK_HOURS // LOOK_BUCKET_HOURS))
+RESPONSE_COLUMNS = ("frequency", "users", "converters", "rate", "cum_users", "cum_converters", "cum_rate")
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 QUARTILE_NAMES = ("q0", "q25", "q50", "q75", "q100")
 
@@ -120,7 +122,7 @@ def _response(g: DataFrame) -> DataFrame:
         .withColumn("cum_users", F.sum("users").over(run).cast("bigint"))
         .withColumn("cum_converters", F.sum("converters").over(run).cast("bigint"))
         .withColumn("cum_rate", _ratio(F.col("cum_converters"), F.col("cum_users")))
-        .select("label", "frequency", "users", "converters", "rate", "cum_users", "cum_converters", "cum_rate")
+        .select("label", *RESPONSE_COLUMNS)
     )
 
 
@@ -186,6 +188,61 @@ def frequency_cost(response: DataFrame, scorecard: DataFrame, by: str = "channel
     )
 
 
+SPANS = ("all", "day", "week", "month")
+
+
+def frequency_datasets(sample: DataFrame, volumes: DataFrame, costs: DataFrame) -> DataFrame:
+    """The frequency response of both grains over the whole study and per day, week and month, with cost.
+
+    ``volumes`` and ``costs`` are the six-level event volumes and cost totals.  Touches
+    collapse to one row per user, label and day, and only those rows are expanded to the grains
+    and spans, so all eight datasets take one pass.  Rows and running totals are those of
+    :func:`frequency_response` and :func:`frequency_response_by_period`.
+    """
+    days = sample.groupBy("user_id", "channel", "sub_channel", F.to_date("event_time").alias("_day")).agg(
+        F.count("*").alias("_n"), F.max("converted").alias("_conv")
+    )
+    periods = {
+        "all": F.lit(""), "day": F.col("_day").cast("string"), "week": iso_week_key("_day"), "month": month_key("_day")
+    }
+    views = [
+        F.struct(F.lit(grain).alias("grain"), F.lit(span).alias("span"), F.col(grain).alias("label"), periods[span].alias("_p"))
+        for grain in ("channel", "sub_channel")
+        for span in SPANS
+    ]
+    key = ["grain", "span", "label"]
+    counts = (
+        days.select("user_id", "_n", "_conv", F.explode(F.array(*views)).alias("_v"))
+        .select("user_id", "_n", "_conv", "_v.*")
+        .groupBy("user_id", *key, "_p")
+        .agg(F.sum("_n").alias("frequency"), F.max("_conv").alias("_conv"))
+    )
+    peaks = counts.groupBy("user_id", *key).agg(F.max("frequency").alias("frequency"), F.max("_conv").alias("_conv"))
+    # By channel every period of a user counts, by sub-channel the user once; converters count once in both.
+    by_period = counts.filter("grain = 'channel'").select(*key, "frequency", F.lit(1).alias("users"), F.lit(0).alias("converters"))
+    by_user = peaks.select(*key, "frequency", F.when(F.col("grain") == "sub_channel", 1).otherwise(0).alias("users"), F.col("_conv").cast("int").alias("converters"))
+    g = by_period.unionByName(by_user).groupBy(*key, "frequency").agg(
+        F.sum("users").cast("bigint").alias("users"), F.sum("converters").cast("bigint").alias("converters")
+    )
+    response = _response(g.withColumn("label", F.struct(*key))).select("label.*", *RESPONSE_COLUMNS)
+    spent = _by_label(volumes, F.sum(F.col("clicks") + F.col("impressions")).alias("_touches")).unionByName(
+        _by_label(costs, F.sum("media_cost").cast("double").alias("_cost")), allowMissingColumns=True
+    )
+    cost = F.coalesce(F.max("_cost"), F.lit(0.0))
+    cpi = spent.groupBy("_grain", "_label").agg(_ratio(cost, F.max("_touches").cast("double")).alias("cpi"))
+    same = (F.col("grain") == F.col("_grain")) & F.col("label").eqNullSafe(F.col("_label"))
+    return response.join(broadcast_bounded(cpi), same, "left").select(
+        *key, *RESPONSE_COLUMNS, "cpi", (F.col("users") * F.col("frequency") * F.col("cpi")).alias("cost")
+    )
+
+
+def _by_label(levels: DataFrame, total: Column) -> DataFrame:
+    """A measure of the whole study per grain and label, from a six-level table."""
+    grain = F.when(F.col("level") == "1_c", F.lit("channel")).when(F.col("level") == "1_s", F.lit("sub_channel"))
+    label = F.when(F.col("level") == "1_c", F.col("channel")).otherwise(F.col("sub_channel"))
+    return levels.filter(grain.isNotNull()).groupBy(grain.alias("_grain"), label.alias("_label")).agg(total)
+
+
 def funnel_position(sample: DataFrame, by: str = "channel") -> DataFrame:
     """First, middle and last touch counts per label, each indexed to their mean (= 100).
 

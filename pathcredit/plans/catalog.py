@@ -696,6 +696,20 @@ def search_route_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.whole_study_job(Tables(spark, data_dir), jobs.search_route_config(), _target(spark, "search-route-study"))
 
 
+def frequency_datasets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency response by channel and sub-channel, over the study and per day, week and month, with cost."""
+    from pathcredit.plans import jobs
+
+    return jobs.frequency_datasets_job(Tables(spark, data_dir), StudyConfig(), _target(spark, "frequency-datasets"))
+
+
+def hierarchy_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placements, keywords and search campaigns that the side files lack, with the touches that they leave unlabelled."""
+    t = Tables(spark, data_dir)
+    touches = cohorts.scope_touches(t["ad_impressions"], t["ad_clicks"], StudyConfig().periods)
+    return hierarchy.hierarchy_gaps(touches, t["placement_hierarchy"], t["search_keywords"], t["keyword_hierarchy"])
+
+
 def keyword_journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword-routed, capped study run through a table store (here a Parquet folder store)."""
     from pathcredit.plans import jobs

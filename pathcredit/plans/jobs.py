@@ -303,6 +303,23 @@ def dashboard_datasets_job(spark: SparkSession, tables: Tables, config: StudyCon
     return target.manifest(spark, DASHBOARD_TABLES)
 
 
+def frequency_datasets_job(tables: Tables, config: StudyConfig, target: RunTarget) -> DataFrame:
+    """Every frequency dataset of the dashboard in one table; each is also saved with the run under its grain and span."""
+    study = Study(tables, config)
+    found = dashboard.frequency_datasets(study.sample, study.event_volumes, study.cost_rollup)
+    target.write({"frequency_datasets": found})
+    study.release()
+    found = target.read(tables.spark, "frequency_datasets")
+    target.write(
+        {
+            f"frequency_{grain}_{span}": found.filter((F.col("grain") == grain) & (F.col("span") == span)).drop("grain", "span")
+            for grain in ("channel", "sub_channel")
+            for span in dashboard.SPANS
+        }
+    )
+    return found
+
+
 def new_visitor_attribution_job(
     spark: SparkSession, tables: Tables, config: StudyConfig, target: RunTarget, cohort: str = "new_visitor"
 ) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pathcredit.functions.columns import clean_label
+from pathcredit.functions.columns import CLICK, IMPRESSION, clean_label, is_search_keyword
+from pathcredit.functions.joins import broadcast_bounded
 
 PLACEMENT_COLUMNS = ("placement_id", "campaign_id", "site_id", "channel", "sub_channel")
 KEYWORD_COLUMNS = ("match_value", "placement_id", "channel", "sub_channel")
@@ -179,3 +180,44 @@ def channel_lookup(h: DataFrame, kh: DataFrame, journeys: DataFrame) -> DataFram
     return stacked.groupBy("channel", "sub_channel").agg(
         F.max("in_h").alias("in_hierarchy"), F.max("obs").alias("observed")
     )
+
+
+def _keyword_gaps(keywords: DataFrame, kh: DataFrame) -> DataFrame:
+    """``keyword_id, campaigns`` of keywords with a search campaign: those that lead nowhere, or none if any leads to a label."""
+    matches = lower_case_headers(kh).select(F.col("match_value").alias("search_campaign"), F.lit(True).alias("_known")).distinct()
+    campaigns = keywords.filter("search_campaign IS NOT NULL").select("keyword_id", "search_campaign").distinct()
+    found = campaigns.join(broadcast_bounded(matches), "search_campaign", "left").groupBy("keyword_id")
+    return found.agg(F.collect_set("search_campaign").alias("_all"), F.max("_known").alias("_known")).select(
+        "keyword_id", F.when(F.col("_known").isNull(), F.col("_all")).otherwise(F.array()).alias("campaigns")
+    )
+
+
+def hierarchy_gaps(touches: DataFrame, h: DataFrame, keywords: DataFrame, kh: DataFrame) -> DataFrame:
+    """What the side files lack, by the touches that get no label for it: ``file, value, impressions, clicks, users``.
+
+    A search click is looked up in the keyword feed, then each of its keyword's
+    search campaigns in the keyword hierarchy; everything else by placement.  The
+    first lookup that fails names the gap, and a keyword whose several campaigns all
+    fail counts under each.  Replayed lines count once.  The touches are read once and only those
+    without a label are shuffled, by line and then by user, so no placement gathers in one task.
+    """
+    search = (F.col("kind") == CLICK) & is_search_keyword("keyword_id")
+    placements = lower_case_headers(h).select("placement_id", F.lit(True).alias("_placed")).distinct()
+    found = touches.join(broadcast_bounded(placements), "placement_id", "left").join(
+        broadcast_bounded(_keyword_gaps(keywords, kh)), "keyword_id", "left"
+    )
+
+    def gap(file: str, value: Column) -> Column:
+        return F.struct(F.lit(file).alias("file"), value.cast("string").alias("value"))
+
+    unplaced = F.when(F.col("_placed").isNull(), F.array(gap("placement_hierarchy", F.col("placement_id"))))
+    unknown = F.when(F.col("campaigns").isNull(), F.array(gap("search_keywords", F.col("keyword_id"))))
+    unmatched = F.transform("campaigns", lambda c: gap("keyword_hierarchy", c))
+    gaps = found.select("kind", "touch_id", "user_id", F.explode(F.when(search, F.coalesce(unknown, unmatched)).otherwise(unplaced)).alias("gap"))
+    lines = gaps.select("gap.*", "kind", "touch_id", "user_id").dropDuplicates(["file", "value", "kind", "touch_id"])
+    per_user = lines.groupBy("file", "value", "user_id").agg(
+        F.count_if(F.col("kind") == IMPRESSION).alias("impressions"), F.count_if(F.col("kind") == CLICK).alias("clicks")
+    )
+    return per_user.groupBy("file", "value").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"), F.count("*").alias("users")
+    )
