@@ -155,9 +155,9 @@ def map_by_placement_site(
 def dedupe_touches(labelled: DataFrame) -> DataFrame:
     """One row per (user, channel, sub-channel, time): a click beats an impression, then the lower id.
 
-    An aggregate rather than a window: the smallest ``(kind rank, touch_id,
-    ...)`` struct is kept, which Spark combines map-side before the shuffle,
-    so replayed lines and bursts collapse early and no group is sorted whole.
+    The smallest ``(kind rank, touch_id, ...)`` struct is kept.  Few touches have a
+    duplicate, so they are shuffled as they are and sorted once, instead of
+    before the shuffle and again after it.  The time is among the keys, so no user gathers in one task.
     """
     keys = ["user_id", "channel", "sub_channel", "event_time"]
     rest = [c for c in labelled.columns if c not in keys]
@@ -165,6 +165,7 @@ def dedupe_touches(labelled: DataFrame) -> DataFrame:
     best = F.min(F.struct(*[F.col(c) for c in ordered])).alias("_best")
     return (
         labelled.withColumn("_rank", kind_rank("kind"))
+        .repartition(*keys)
         .groupBy(*keys)
         .agg(best)
         .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])

@@ -144,13 +144,31 @@ def scaled(users: Column, converters: Column, population: int, sampled: int, sam
     return F.bround(scaled_up + converters, 0).cast("bigint")
 
 
-def path_performance(paths: DataFrame, population: int, sampled: int, sampled_converters: int) -> DataFrame:
-    """Per collapsed path: users, conversions, scaled users, rate, mean length and rank."""
-    g = paths.groupBy("path").agg(
+def _path_fingerprint() -> Column:
+    """The same for all users with one collapsed path: 128 bits over (position, label) rows in any order."""
+    step = ("position", F.col("label").isNull(), "label")
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), *step)).alias(f"h{seed}") for seed in (1, 2)])
+
+
+def path_performance(
+    sample: DataFrame, positions: DataFrame, population: int, sampled: int, sampled_converters: int
+) -> DataFrame:
+    """Per collapsed path: users, conversions, scaled users, rate, mean length and rank.
+
+    ``positions`` is :func:`path_positions` of the sample.  Users are grouped by a fingerprint
+    that Spark combines row by row, and only one user of each distinct path has the path gathered.
+    """
+    lengths = sample.groupBy("user_id").agg(F.count("*").alias("length"))
+    users = positions.groupBy("user_id").agg(_path_fingerprint().alias("_path"), F.max("converted").alias("converted"))
+    g = users.join(lengths, "user_id").groupBy("_path").agg(
         F.count("*").cast("bigint").alias("users"),
         F.count_if(F.col("converted")).cast("bigint").alias("conversions"),
         F.avg("length").cast("double").alias("mean_length"),
+        F.min("user_id").alias("user_id"),
     )
+    steps = F.array_sort(F.collect_list(F.struct("position", "label")))
+    spelled = positions.join(g.select("user_id"), "user_id", "left_semi").groupBy("user_id").agg(steps.alias("_steps"))
+    g = g.join(spelled, "user_id").withColumn("path", F.transform("_steps", lambda s: s["label"])).drop("user_id", "_path", "_steps")
     g = g.withColumn("scaled_users", scaled(F.col("users"), F.col("conversions"), population, sampled, sampled_converters))
     g = g.withColumn(
         "rate", F.when(F.col("scaled_users") != 0, F.col("conversions") / F.col("scaled_users")).cast("double")

@@ -499,13 +499,12 @@ def full_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def path_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, conversions, scaled users, rate and mean length per collapsed path, ranked."""
-    s = study_for(spark, data_dir)
-    return paths.path_performance(s.collapsed_paths("sub_channel"), *s.scale)
+    return study_for(spark, data_dir).path_performance
 
 
 def path_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 steps of each collapsed path as padded columns."""
-    return paths.path_steps(paths.path_positions(study_for(spark, data_dir).sample, "sub_channel"))
+    return paths.path_steps(study_for(spark, data_dir).path_positions)
 
 
 def path_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -842,7 +841,7 @@ def new_converter_attribution_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def path_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled user's collapsed sub-channel path in long form: one row per step with its position."""
-    return paths.path_positions(study_for(spark, data_dir).sample, "sub_channel")
+    return study_for(spark, data_dir).path_positions
 
 
 def new_visitor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

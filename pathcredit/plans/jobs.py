@@ -211,15 +211,14 @@ def attribution_job(spark: SparkSession, tables: Tables, config: StudyConfig, ta
     )
     credited = target.read(spark, "credited_touches")
     study.__dict__["credited_touches"] = credited
-    collapsed = study.collapsed_paths("sub_channel")
     target.write(
         {
             "scorecard": study.scorecard,
             "daily_performance": study.daily_performance,
             "daypart_activity": reports.daypart_activity(study.journeys, study.converter_profile),
-            "collapsed_paths": collapsed,
-            "path_performance": paths.path_performance(collapsed, *study.scale),
-            "path_steps": paths.path_steps(paths.path_positions(study.sample, "sub_channel")),
+            "collapsed_paths": study.collapsed_paths("sub_channel"),
+            "path_performance": study.path_performance,
+            "path_steps": paths.path_steps(study.path_positions),
             "path_lengths": study.path_lengths("channel"),
             "reallocation_matrix": paths.reallocation_matrix(credited, study.last_click_recorded, "sub_channel"),
             "first_touch_lags": paths.first_touch_lags(study.journeys, "sub_channel"),

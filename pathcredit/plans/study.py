@@ -378,6 +378,15 @@ class Study:
             cache[by] = self._keep(paths.collapsed_paths(self.sample, by))
         return cache[by]
 
+    @cached_property
+    def path_positions(self) -> DataFrame:
+        """Sub-channel paths of the sample in long form."""
+        return self._keep(paths.path_positions(self.sample, "sub_channel"))
+
+    @cached_property
+    def path_performance(self) -> DataFrame:
+        return paths.path_performance(self.sample, self.path_positions, *self.scale)
+
     @cached_property
     def scale(self) -> tuple[int, int, int]:
         """(audience, sampled users, sampled converters) for scaling sample counts up."""

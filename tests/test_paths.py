@@ -86,6 +86,17 @@ def test_path_positions_match_collapsed_paths(spark):
         assert [got[user][k] for k in range(1, len(got[user]) + 1)] == collapsed, user
 
 
+def test_path_performance_groups_equal_paths(spark):
+    rows = [r for r in _rows()]
+    copies = [(r[0] + 10_000 * k, f"{r[1]}{k}", *r[2:]) for k in (1, 2) for r in rows if r[1] != "b"]
+    df = spark.createDataFrame(rows + copies, SCHEMA).repartition(5)
+    want = {}
+    for collapsed, length, *_ in _brute(rows + copies).values():
+        want.setdefault(tuple(collapsed), []).append(length)
+    found = paths.path_performance(df, paths.path_positions(df), 10, 10, 0).collect()
+    assert {tuple(r["path"]): (r["users"], r["mean_length"]) for r in found} == {p: (len(n), sum(n) / len(n)) for p, n in want.items()}
+
+
 def test_global_row_number_matches_sort(spark):
     rng = random.Random(3)
     data = [(i, rng.randint(0, 50), rng.choice(["p", "q", "r"])) for i in range(2000)]
