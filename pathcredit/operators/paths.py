@@ -60,7 +60,8 @@ def mark_run_starts(rows: DataFrame) -> DataFrame:
     (user, minute chunk); the previous chunk's last label comes from a
     per-chunk aggregate and a window over chunks, whose rows per user are
     bounded by the minutes of the study.  ``_chunk`` is kept for callers
-    that number the runs.
+    that number the runs; ``_before`` is the previous label and ``_opens``
+    marks a user's first row.
     """
     rows = rows.withColumn("_chunk", F.date_trunc("minute", F.col("event_time")))
     in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*ORDER)
@@ -74,10 +75,10 @@ def mark_run_starts(rows: DataFrame) -> DataFrame:
         (F.row_number().over(chunk_order) == 1).alias("_first_chunk"),
     )
     joined = rows.join(chunks, ["user_id", "_chunk"], "inner")
-    start = F.when(
-        F.col("_first"),
-        F.col("_first_chunk") | ~F.col("label").eqNullSafe(F.col("_prev_chunk_label")),
-    ).otherwise(~F.col("label").eqNullSafe(F.col("_prev")))
+    joined = joined.withColumn("_opens", F.col("_first") & F.col("_first_chunk")).withColumn(
+        "_before", F.when(F.col("_first"), F.col("_prev_chunk_label")).otherwise(F.col("_prev"))
+    )
+    start = F.col("_opens") | ~F.col("label").eqNullSafe(F.col("_before"))
     return joined.withColumn("_start", start).drop("_prev", "_first", "_prev_chunk_label", "_first_chunk")
 
 

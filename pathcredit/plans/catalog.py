@@ -709,6 +709,35 @@ def hierarchy_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.hierarchy_gaps(touches, t["placement_hierarchy"], t["search_keywords"], t["keyword_hierarchy"])
 
 
+def rolling_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach and exclusive reach of each day's trailing week, four weeks and study to date, from daily sketches."""
+    from pathcredit.operators import reach_sketches
+    from pathcredit.sources.ingest import new_work_dir
+
+    study, sketches = study_for(spark, data_dir), new_work_dir(spark, "daily-reach")
+    reach_sketches.add_touches(study.label(study.scoped_touches), sketches)
+    periods = study.periods
+    return reach_sketches.rolling_reach(reach_sketches.read_sketches(spark, sketches), periods.warm_start, periods.main_end)
+
+
+def markov_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions shared by what would be lost without each sub-channel, over all users' paths."""
+    from pathcredit.operators.markov import markov_attribution
+
+    return markov_attribution(study_for(spark, data_dir).journeys)
+
+
+def delivery_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged against billed delivery per day and placement; days whose whole log is missing are written beside it."""
+    from pathcredit.operators import delivery
+
+    t, target = Tables(spark, data_dir), _target(spark, "delivery-reconciliation")
+    target.write({"reconciliation": delivery.reconcile_delivery(t["ad_impressions"], t["ad_clicks"], t["placement_delivery"])})
+    found = target.read(spark, "reconciliation")
+    target.write({"missing_log_days": delivery.missing_log_days(found)})
+    return found
+
+
 def keyword_journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword-routed, capped study run through a table store (here a Parquet folder store)."""
     from pathcredit.plans import jobs
