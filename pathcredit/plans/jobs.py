@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.config import StudyConfig
+from pathcredit.functions.versions import complete, current_version, new_version
 from pathcredit.operators import dashboard, paths, reports, sampling
 from pathcredit.plans.study import Study
 from pathcredit.sources import hierarchy
-from pathcredit.sources.sinks import read_run_table, run_manifest, write_run_tables
+from pathcredit.sources.sinks import read_run_table, run_dir, run_manifest, write_run_tables
 from pathcredit.sources.tables import Tables
 from pathcredit.sources.warehouse import TableStore
 
@@ -356,10 +357,26 @@ def read_cost_file(spark: SparkSession, cost_file: str) -> DataFrame:
     return spark.read.option("header", True).schema(schema).csv(cost_file)
 
 
+def published_run(spark: SparkSession, target: RunTarget) -> RunTarget | None:
+    """Where the tables of a run that was published as a whole lie; None if it never was."""
+    version = current_version(spark, _published(target))
+    return None if version is None else RunTarget(version, target.client, target.run_id)
+
+
+def _published(target: RunTarget) -> str:
+    return run_dir(target.root, "published", target.client, target.run_id)
+
+
 def publish_run_outputs(spark: SparkSession, tables: Tables, config: StudyConfig, target: RunTarget) -> DataFrame:
-    """Run journeys, attribution and dashboards into ``target``; returns the manifest of every saved table."""
-    journey_build_job(spark, tables, config, target)
-    attribution_job(spark, tables, config, target)
-    dashboard_datasets_job(spark, tables, config, target)
+    """Run journeys, attribution and dashboards, and publish their tables together; returns the manifest.
+
+    The tables go to a new version of the run, which replaces the one before only when all are
+    written, so readers (see :func:`published_run`) never see tables of two runs, nor half a run.
+    """
+    version = RunTarget(new_version(spark, _published(target)), target.client, target.run_id)
+    journey_build_job(spark, tables, config, version)
+    attribution_job(spark, tables, config, version)
+    dashboard_datasets_job(spark, tables, config, version)
+    complete(spark, version.root)
     names = JOURNEY_STAGES + JOURNEY_REPORTS + ATTRIBUTION_TABLES + DASHBOARD_TABLES
-    return target.manifest(spark, names).orderBy(F.col("table"))
+    return version.manifest(spark, names).orderBy(F.col("table"))
