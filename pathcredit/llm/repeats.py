@@ -35,23 +35,21 @@ from pathcredit.llm.words import Texts, byte_prefix, mixed, span_hashes, spans,
 LENGTH = 400
 GRAM = 24  # bytes whose hash can be an anchor
 BATCH_BYTES = 8 << 20  # run bytes that are ordered together; a larger collection is a batch of its own
+SLICE = 1 << 19  # window starts, and bytes, that are looked at together
 _PLACE_BITS = 30
 _RUNS = "anchor long, doc_id long, version long, first long, last long, lead long, settled boolean, content binary"
 _RUN_COLUMNS = [part.split()[0] for part in _RUNS.split(", ")]
 
 
-def anchored_runs(rows: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: first and last window start, anchor place, anchor hash.
+def _runs_between(rows: Texts, low: int, high: int, length: int) -> tuple[np.ndarray, ...]:
+    """As :func:`anchored_runs`, for the windows that start in [low, high).
 
     Sliding minima come from running minima within blocks as wide as a
     window, forwards and backwards.
     """
-    n = len(rows.data)
     width = length - GRAM + 1
-    if n < length:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    prefix = byte_prefix(rows.data)
-    at = np.arange(n - GRAM + 1)
+    prefix = byte_prefix(rows.data[low : high + length - 1])
+    at = np.arange(len(prefix) - GRAM)
     hashes = span_hashes(prefix, at, at + GRAM)
     # The place breaks ties, so the first of equal hashes is the anchor.
     keys = (hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | at.astype(np.uint64)
@@ -60,16 +58,40 @@ def anchored_runs(rows: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.
     blocks = padded.reshape(-1, width)
     forward = np.minimum.accumulate(blocks, axis=1).ravel()
     backward = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    sizes = np.diff(rows.offsets)
-    starts = spread(rows.offsets[:-1], np.maximum(sizes - length + 1, 0))
+    begin = np.maximum(rows.offsets[:-1], low)
+    starts = spread(begin, np.maximum(np.minimum(rows.offsets[1:] - length + 1, high) - begin, 0)) - low
     least = np.minimum(backward[starts], forward[starts + width - 1])
     anchor = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
-    if not len(starts):
-        return starts, starts, anchor, hashes[anchor]
-    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)])
+    new = np.ones(len(starts), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(starts)) - 1
-    return starts[first], starts[last], anchor[first], hashes[anchor[first]]
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
+    return starts[first] + low, starts[last] + low, anchor[first] + low, hashes[anchor[first]]
+
+
+def anchored_runs(rows: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: first and last window start, anchor place, anchor hash.
+
+    Works on a slice of the windows at a time, so memory does not grow with the longest text.
+    """
+    n = max(len(rows.data) - length + 1, 0)
+    parts = [_runs_between(rows, low, min(low + SLICE, n), length) for low in range(0, n, SLICE)]
+    parts.append((np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),))
+    first, last, anchor, hashes = map(np.concatenate, zip(*parts, strict=True))
+    new = np.ones(len(first), bool)  # a run that a slice's end cut in two is one again
+    new[1:] = (anchor[1:] != anchor[:-1]) | (first[1:] != last[:-1] + 1)
+    at = np.flatnonzero(new)
+    return first[at], last[np.append(at[1:], len(first))[: len(at)] - 1], anchor[at], hashes[at]
+
+
+def _content_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the spans [start, end), whose starts rise, a slice of the data at a time."""
+    out = np.zeros(len(start), np.uint64)
+    for low in range(0, len(data), SLICE):
+        part = slice(*np.searchsorted(start, (low, low + SLICE)))
+        if part.stop > part.start:
+            out[part] = span_hashes(byte_prefix(data[low : end[part].max()]), start[part] - low, end[part] - low)
+    return out
 
 
 def repeated_starts(contents: list[bytes], leads: np.ndarray, collection: np.ndarray, length: int) -> np.ndarray:
@@ -164,7 +186,7 @@ def unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                     wanted[rows.offsets[r] + positions_of(parts[rows.first_row + r].as_py())] = True
                 first, last, anchor, hashes = (x[wanted[anchor]] for x in (first, last, anchor, hashes))
                 # Equal runs of one chunk repeat each other; the first of them stands for all.
-                often, one = _often(span_hashes(byte_prefix(rows.data), first, last + length))
+                often, one = _often(_content_hashes(rows.data, first, last + length))
                 own = np.searchsorted(rows.offsets, first, side="right") - 1
                 at, doc = rows.offsets[own], own + rows.first_row
                 content = [rows.data[a : b + length].tobytes() if given else None for a, b, given in zip(first, last, one, strict=True)]
