@@ -40,8 +40,7 @@ def default_tokenizer() -> str:
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Documents scored by how much they resemble those labelled as good and not toxic."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    model = scoring.train(docs, labels.filter("quality = 1 AND toxic = 0").select("doc_id"))
-    return scoring.score(docs, model)
+    return scoring.score(docs, labels.filter("quality = 1 AND toxic = 0").select("doc_id"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
