@@ -44,7 +44,7 @@ FREQUENT = 1e-4  # share of all tokens from which a word or pair is surely count
 SMOOTHING = 20.0  # unseen words' worth of mass after each word
 SHRINKAGE = 1.0  # expected occurrences that the target model adds to both sides of a comparison
 WORDS_PER_BUCKET = 1_000_000
-SAMPLED = np.uint64(1023)  # one in 1,024 words is listed to estimate the size of the vocabulary
+LISTED = 1024  # words with the smallest hashes, whose spacing tells the size of the vocabulary
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -143,15 +143,15 @@ def _counted(kind: int, keys: np.ndarray, wanted: np.ndarray, least: float = 0)
 
 
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Totals, a sample of the vocabulary, and words and pairs that are frequent in some chunk.
+    """Totals, the words with the smallest hashes, and words and pairs that are frequent in some chunk.
 
     What holds a share of the corpus holds at least half of it in chunks where its share is at least half as high.
     """
     for _, is_wanted, found in _chunks(batches):
         wanted, least = is_wanted[found.row], FREQUENT / 2 * len(found.row)
         yield _counted(_TOTAL, np.zeros(len(found.row), np.uint64), wanted)
-        listed = found.hashes & SAMPLED == 0
-        yield _counted(_LISTED, found.hashes[listed], wanted[listed])
+        listed = np.unique(found.hashes >> np.uint64(1))[:LISTED]  # without the top bit they sort as signed numbers
+        yield _counted(_LISTED, listed, np.zeros(len(listed)))
         yield _counted(_WORD, found.hashes, wanted, least)
         yield _counted(_PAIR, found.pairs[found.followed], wanted[found.followed], least)
 
@@ -163,12 +163,17 @@ def _table(rows: DataFrame, kind: int) -> Counts:
     return Counts(keys[order], found["n"].to_numpy(np.int64)[order], found["wanted"].to_numpy(np.int64)[order])
 
 
+def _vocabulary(survey: DataFrame) -> int:
+    """The number of different words: exact for a small vocabulary, else within about 3%."""
+    least = [r["key"] for r in survey.filter(F.col("kind") == _LISTED).orderBy("key").limit(LISTED).select("key").collect()]
+    return max(len(least), 1) if len(least) < LISTED else round((LISTED - 1) / (least[-1] / 2**63))
+
+
 def _frequent(docs: DataFrame) -> Frequent:
     """Exact counts of all words and pairs that hold a noticeable share of the corpus."""
     summed = [F.sum("n").alias("n"), F.sum("wanted").alias("wanted")]
     survey = stored(docs.mapInArrow(_survey, _COUNTS).groupBy("kind", "key").agg(*summed))
     total, wanted = (int(x or 0) for x in survey.filter(F.col("kind") == _TOTAL).agg(F.sum("n"), F.sum("wanted")).first())
-    vocabulary = survey.filter(F.col("kind") == _LISTED).count() * (int(SAMPLED) + 1) + 1
     candidates = survey.filter((F.col("kind") >= _WORD) & (F.col("n") >= FREQUENT / 2 * total))
     shared = docs.sparkSession.sparkContext.broadcast((_table(candidates, _WORD), _table(candidates, _PAIR)))
 
@@ -179,7 +184,7 @@ def _frequent(docs: DataFrame) -> Frequent:
                 yield _counted(kind, keys[known], is_wanted[found.row[known]])
 
     exact = stored(docs.mapInArrow(count, _COUNTS).groupBy("kind", "key").agg(*summed))
-    return Frequent(_table(exact, _WORD), _table(exact, _PAIR), total, wanted, vocabulary)
+    return Frequent(_table(exact, _WORD), _table(exact, _PAIR), total, wanted, _vocabulary(survey))
 
 
 def _record(columns: dict, schema: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:

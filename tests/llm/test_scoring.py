@@ -49,10 +49,15 @@ def test_losses_equal_plain_counts(spark, monkeypatch, share):
     rows, wanted = _texts(), set(range(0, 120, 3))
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], SCHEMA).repartition(3)
     targets = spark.createDataFrame([(i,) for i in wanted], "doc_id long")
-    vocabulary = scoring._frequent(docs.selectExpr("doc_id", "text", "false")).vocabulary
+    vocabulary = len({w for _, t in rows for w in (t or "").lower().split()})
     got = sorted(map(tuple, scoring.score(docs, targets).collect()), key=repr)
     want = sorted(_by_counting(rows, wanted, vocabulary), key=repr)
     assert [g[:2] for g in sorted(got, key=str)] == [w[:2] for w in sorted(want, key=str)]
     by_key = {(g[0], g[1]): g for g in got}
     for w in want:
         assert by_key[w[:2]][2:4] == (pytest.approx(w[2:], rel=1e-5) if w[1] else (None, None))
+
+
+def test_the_size_of_a_large_vocabulary_is_estimated(spark):
+    docs = spark.range(60_000).selectExpr("id", "concat('w', id, ' and w', id % 50)", "false")
+    assert scoring._frequent(docs).vocabulary == pytest.approx(60_001, rel=0.1)
