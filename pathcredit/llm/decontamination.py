@@ -10,9 +10,12 @@ The items are a stated query set.  They go to the tasks in blocks of bounded
 size, and each block is compared with all documents in one pass without a
 shuffle.
 
-Defined results: a null or empty text contains nothing; an item of fewer words
-than a shingle has no shingles and is never found; repeated documents are each
-reported, repeated items with one id count as one; empty tables give empty
+An item of fewer words than a shingle is one shingle of its own length, found
+where these words follow each other.
+
+Defined results: a null or empty text contains nothing, and an item without words is never found; repeated documents are each
+reported, repeated items with one id count as one, without its texts that are shorter
+than a shingle if it has longer ones; empty tables give empty
 results.  :func:`remove_contaminated` passes all columns through unchanged.
 """
 
@@ -39,12 +42,12 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _shingles(rows: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _shingles(rows: Texts, length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles, and where those of each row start."""
     rows = Texts(rows.first_row, _LOWER[rows.data], rows.offsets)
     found = words(rows)
-    hashes = sequence_hashes(word_hashes(rows, found), SHINGLE)[sequence_starts(found, SHINGLE)]
-    counts = np.maximum(np.diff(found.offsets) - SHINGLE + 1, 0)
+    hashes = sequence_hashes(word_hashes(rows, found), length)[sequence_starts(found, length)]
+    counts = np.maximum(np.diff(found.offsets) - length + 1, 0)
     return hashes, np.concatenate([[0], np.cumsum(counts)])
 
 
@@ -77,17 +80,23 @@ class ItemIndex:
     ids: list
     shingles: list[np.ndarray]
     classes: list[SizeClass]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: hashes in order, and their items
 
     @staticmethod
     def of(ids: list, item_texts: list[str | None]) -> ItemIndex:
         by_id: dict = {}
+        short: dict[int, set] = {}
         for rows in texts(pa.array(item_texts, pa.string())):
             hashes, at = _shingles(rows)
             for i in range(len(rows)):
                 by_id.setdefault(ids[rows.first_row + i], []).append(hashes[at[i] : at[i + 1]])
+            for n in range(SHINGLE - 1, 0, -1):
+                hashes, at = _shingles(rows, n)
+                only = np.flatnonzero(np.diff(at) == 1)  # exactly n words
+                short.setdefault(n, set()).update((int(hashes[at[i]]), ids[rows.first_row + i]) for i in only)
         found = {k: np.unique(np.concatenate(v)) for k, v in by_id.items()}
         found = {k: v for k, v in found.items() if len(v)}
-        index = ItemIndex(list(found), list(found.values()), [])
+        index = ItemIndex(list(found), list(found.values()), [], {})
         sizes = np.array([1 << max(3, math.ceil(math.log2(len(s)))) for s in index.shingles], np.int64)
         for size in np.unique(sizes):
             items = np.flatnonzero(sizes == size)
@@ -97,8 +106,22 @@ class ItemIndex:
             maybe = np.zeros(1 << 22, bool)
             maybe[minima.ravel() >> np.uint64(10)] = True
             index.classes.append(SizeClass(int(size), keys[order], np.tile(items, HASHES)[order], maybe))
+        for n, pairs in short.items():
+            alone = sorted(((h, i) for h, i in pairs if i not in found), key=lambda p: (p[0], str(p[1])))
+            if alone:
+                owners = np.arange(len(index.ids), len(index.ids) + len(alone))
+                index.ids.extend(i for _, i in alone)
+                index.short[n] = np.array([h for h, _ in alone], np.uint64), owners
         return index
 
+    def short_items(self, rows: Texts) -> Iterator[tuple[int, int]]:
+        """Row and item of every item that is shorter than a shingle."""
+        for n, (known, owners) in self.short.items():
+            hashes, at = _shingles(rows, n)
+            low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
+            row = np.repeat(np.repeat(np.arange(len(rows)), np.diff(at)), high - low)
+            yield from np.unique(np.stack([row, owners[spread(low, high - low)]], axis=1), axis=0).tolist()
+
     def candidates(self, hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Distinct pairs of row and item whose signatures meet in some window."""
         pairs = [np.zeros((0, 2), np.int64)]
@@ -133,6 +156,8 @@ class ItemIndex:
             share = float(np.isin(self.shingles[item], own).mean())
             if share >= MIN_CONTAINMENT:
                 yield rows.first_row + int(row), int(item), share
+        for row, item in self.short_items(rows):
+            yield rows.first_row + row, item, 1.0
 
 
 def _indexes(items: DataFrame, item_id: str, text: str) -> Iterator[ItemIndex]:
