@@ -738,6 +738,13 @@ def delivery_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame
     return found
 
 
+def credit_reliability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard error and range of each sub-channel's credited conversions over fits without a tenth of the users."""
+    from pathcredit.plans import reliability
+
+    return reliability.credit_reliability_job(Tables(spark, data_dir), StudyConfig(), _target(spark, "credit-reliability"))
+
+
 def keyword_journey_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword-routed, capped study run through a table store (here a Parquet folder store)."""
     from pathcredit.plans import jobs
