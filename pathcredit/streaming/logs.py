@@ -147,7 +147,8 @@ def read_daily_channel_volumes(spark: SparkSession, table: str) -> DataFrame:
     """The volume table kept by :func:`start_daily_channel_volumes`; empty as long as no touch has arrived."""
     if not path_exists(spark, f"{table}/volumes"):
         return spark.createDataFrame([], VOLUME_SCHEMA)
-    return spark.read.schema(VOLUME_SCHEMA).parquet(f"{table}/volumes")
+    volumes = spark.read.schema(VOLUME_SCHEMA).parquet(f"{table}/volumes")
+    return volumes.select("date", "channel", "sub_channel", "impressions", "clicks")  # the partition's date is read last
 
 
 def read_touch_ingest(spark: SparkSession, table: str) -> DataFrame:
