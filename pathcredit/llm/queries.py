@@ -15,7 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathcredit.functions.lineage import checkpoint_folder, stored
-from pathcredit.llm import decontamination, packing, passages, phrases, quality, repeats, scoring, secrets, simhash, urls, warc
+from pathcredit.llm import (
+    decontamination,
+    packing,
+    page_labels,
+    passages,
+    phrases,
+    quality,
+    repeats,
+    scoring,
+    secrets,
+    simhash,
+    urls,
+    warc,
+)
 
 SEQUENCE_LENGTH = 2048
 
@@ -50,8 +63,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages with the rule that decides their url, if any, and the verdict."""
-    return urls.filter_urls(read(spark, folder, "pages"), URL_RULES)
+    """Pages with the rule that decides their url, if any, and the verdict; the tree learns from what pages show."""
+    labelled = page_labels.label_pages(read(spark, folder, "pages"))
+    return urls.filter_urls(labelled, URL_RULES, bad=F.col("bad"))
+
+
+def labelled_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages labelled good or bad by their text and url, to judge a url filter by."""
+    return page_labels.label_pages(read(spark, folder, "pages")).drop("url")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
