@@ -6,8 +6,13 @@ texts the characters ``\\``, ``<`` and ``>`` are written ``\\b``, ``\\l`` and
 
 A window ends at the last turn that still fits the budget, so a conversation is
 cut only where it must be, and between whole turns.  Every later window repeats
-the conversation's system turn and the last few turns before it as context.  The loss mask covers assistant texts where
-they first appear, never where they are repeated.
+the conversation's system turn and the last few turns before it as context.  The
+loss mask covers assistant texts where they first appear, never where they are
+repeated.
+
+Very long conversations are also cut after every ``BLOCK_TURNS`` turns.  The ends
+of windows are thus chosen from a bounded list of turns, and the work grows in
+proportion to a conversation's length.
 
 Defined results: a null text or role is empty; rows with the same turn number
 are ordered by role and text; a turn longer than the budget gets a window of
@@ -23,6 +28,7 @@ from pyspark.sql import functions as F
 END = "</turn>\n"
 _ESCAPES = (("\\", "\\b"), ("<", "\\l"), (">", "\\g"))
 MARKER_TOKENS = 4  # what a turn costs besides its text
+BLOCK_TURNS = 512
 
 
 def escape(text: Column) -> Column:
@@ -62,12 +68,16 @@ def _mask(turns: Column) -> Column:
     return F.aggregate(turns, empty, add, lambda s: s["spans"])
 
 
+def _opens_block(position: Column) -> Column:
+    return (position - 1) % BLOCK_TURNS == 0
+
+
 def _window_starts(costs: Column, system_tokens: Column, first_new: Column, budget: int) -> Column:
-    """Positions of the turns that start a window after the first one."""
+    """Positions of a block's turns that start a window, except for the conversation's first one."""
 
     def add(state: Column, t: Column) -> Column:
         total = state["total"] + t["tokens"]
-        cut = (total > budget) & (t["position"] > first_new)
+        cut = ((total > budget) & (t["position"] > first_new)) | ((t["position"] > 1) & _opens_block(t["position"]))
         return F.struct(
             F.when(cut, system_tokens + t["context_tokens"] + t["tokens"]).otherwise(total).alias("total"),
             F.when(cut, F.concat(state["starts"], F.array(t["position"]))).otherwise(state["starts"]).alias("starts"),
@@ -116,14 +126,18 @@ def format_conversations(
             fits = fits & (before <= history_tokens)
         n_context, context_tokens = F.when(fits, k).otherwise(n_context), F.when(fits, before).otherwise(context_tokens)
     rows = rows.withColumn("n_context", n_context).withColumn("context_tokens", context_tokens)
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    costs = F.collect_list(F.struct("position", "tokens", "context_tokens")).over(whole)
-    # The fold runs once per conversation, on its first row.
-    cuts = F.when(F.col("position") == 1, _window_starts(costs, F.col("system_tokens"), F.col("first_new"), budget))
+    rows = rows.withColumn("block", F.floor((F.col("position") - 1) / BLOCK_TURNS))
+    block = Window.partitionBy("conv_id", "block").orderBy("position")
+    costs = F.collect_list(F.struct("position", "tokens", "context_tokens")).over(
+        block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    # The fold runs once per block, on its first turn.
+    cuts = F.when(_opens_block(F.col("position")), _window_starts(costs, F.col("system_tokens"), F.col("first_new"), budget))
     rows = rows.withColumn("cuts", cuts)
-    rows = rows.withColumn("cuts", F.first("cuts").over(so_far))
-    rows = rows.withColumn("window", F.size(F.filter("cuts", lambda c: c <= F.col("position")))).drop("cuts")
-    rows = rows.withColumn("starts", F.coalesce(F.col("window") != F.lag("window").over(order), F.lit(True)))
+    rows = rows.withColumn("cuts", F.first("cuts").over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rows = rows.withColumn("cut", F.array_contains("cuts", F.col("position"))).drop("cuts", "block")
+    rows = rows.withColumn("window", F.count_if("cut").over(so_far).cast("int"))
+    rows = rows.withColumn("starts", F.col("cut") | (F.col("position") == 1)).drop("cut")
     # The windows that show a turn: its own, and those that start within the next few turns.
     shown = [F.struct(F.col("window").alias("window"), F.lit(False).alias("context"))]
     for k in range(1, history_turns + 1):
