@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 PLACES = "bucket long, ids binary, versions binary, counts binary, positions binary, hashes binary"
 MATCHES = "doc_id long, version long, positions binary"
+BYTES_PER_BUCKET = 32 * 2**20
 
 # From hashes, document ids and positions to the places that are settled, and those to send.
 Local = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -101,16 +102,15 @@ def send(
     yield from _table(out).to_batches()
 
 
-def matches(places: DataFrame, kind: type, final: Final) -> DataFrame:
+def matches(places: DataFrame, buckets: int, kind: type, final: Final) -> DataFrame:
     """Settles every bucket: one row per document that has matches, with their packed positions."""
-    groups = bucket_count(places)
 
     def settle(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         out: list[tuple] = []
 
         def answer(ids: np.ndarray, versions: np.ndarray, docs: np.ndarray, positions: np.ndarray) -> None:
-            group = ids[docs] % groups
+            group = ids[docs] % buckets
             order = np.argsort(group, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
                 out.append(_row(int(group[part[0]]), ids, versions, docs[part], positions[part], b""))
@@ -144,9 +144,13 @@ def positions_of(parts: list[bytes] | None) -> np.ndarray:
     return np.unique(np.frombuffer(b"".join(parts or []), np.uint32)).astype(np.int64)
 
 
-def bucket_count(df: DataFrame) -> int:
-    """One bucket per shuffle partition, so that buckets are as small as partitions, and answers as few as they can be."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(docs: DataFrame, text: str) -> int:
+    """One bucket per shuffle partition, or more where buckets would stand for over ``BYTES_PER_BUCKET`` of text.
+
+    A task holds one bucket at a time, so its memory does not grow with the input.
+    """
+    total = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BYTES_PER_BUCKET))
 
 
 def identified(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

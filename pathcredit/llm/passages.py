@@ -65,7 +65,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """One row per document: doc_id, text (the kept words with single spaces), n_words and n_removed."""
     block = (window + 1) // 2
     known = identified(docs, doc_id, text)
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, text)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +120,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                 yield pa.RecordBatch.from_arrays([ids.slice(rows.first_row, len(rows)), *columns], names=["doc_id", "text", "n_words", "n_removed"])
 
     named = known.filter(F.col("doc_id").isNotNull())
-    hits = matches(named.mapInArrow(probe, PLACES), np.uint32, lambda h, i, p: _hit_blocks(h, i, p, block))
+    hits = matches(named.mapInArrow(probe, PLACES), buckets, np.uint32, lambda h, i, p: _hit_blocks(h, i, p, block))
     around = named.join(hits, ["doc_id", "version"]).select("doc_id", "version", "text", "parts").mapInArrow(extend, PLACES)
-    repeats = matches(around, np.uint64, lambda h, i, p: i > _smallest(h, i))
+    repeats = matches(around, buckets, np.uint64, lambda h, i, p: i > _smallest(h, i))
     return with_answers(known, repeats).mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long")

@@ -164,7 +164,7 @@ def _repeated_spans(runs: pa.Table, length: int) -> pa.RecordBatch:
 def unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """One row per document: doc_id, kept (the remaining bytes), n_bytes, n_removed and n_spans."""
     known = identified(docs, doc_id, text)
-    buckets = bucket_count(docs)
+    buckets = bucket_count(docs, text)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,7 +229,7 @@ def unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", le
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     named = known.filter(F.col("doc_id").isNotNull())
-    hits = matches(named.mapInArrow(anchors, PLACES), np.uint64, lambda h, i, p: _often(h)[0])
+    hits = matches(named.mapInArrow(anchors, PLACES), buckets, np.uint64, lambda h, i, p: _often(h)[0])
     candidates = named.join(hits, ["doc_id", "version"]).select("doc_id", "version", "text", "parts").mapInArrow(runs, _RUNS)
     collections = candidates.repartition(F.col("anchor")).sortWithinPartitions("anchor")
     repeats = by_document(collections.mapInArrow(compare, MATCHES))
