@@ -8,8 +8,8 @@
   and string times onto the current touch schema.
 * :func:`keyword_dimension` stacks keyword feeds without exact repeats.
 
-All of them are projections, filters and small broadcast lookups, so they run
-inside the scan's stage.
+All of them are projections and filters that run inside the scan's stage.
+Only rows that name a search are joined, with the search table.
 """
 
 from __future__ import annotations
@@ -49,6 +49,18 @@ def _search_lookup(search: DataFrame) -> DataFrame:
     return search.groupBy("search_id").agg(least).select("search_id", "_s.*")
 
 
+def _with_searches(rows: DataFrame, search: DataFrame, event_type: str, search_id: str) -> DataFrame:
+    """Adds ``_s_campaign, _s_keyword`` of the search that a type 8 row names; null for every other row.
+
+    Few rows name a search.  The others have no key to join by and would all
+    meet in one task, so they stay where they were read.
+    """
+    names_search = F.coalesce((F.col(event_type) == CLICK_SEARCH_TABLE_TYPE) & F.col(search_id).isNotNull(), F.lit(False))
+    lookup = _search_lookup(search).withColumnRenamed("search_id", search_id)
+    found = rows.filter(names_search).join(lookup, search_id, "left")
+    return found.unionByName(rows.filter(~names_search), allowMissingColumns=True)
+
+
 def split_typed_feed(feed: DataFrame, search: DataFrame) -> DataFrame:
     """Impressions (type 1) and clicks (types 2, 3, 8) of a typed feed with the keyword of each click type.
 
@@ -57,7 +69,7 @@ def split_typed_feed(feed: DataFrame, search: DataFrame) -> DataFrame:
     keyword '0'.  Rows of other types are dropped; repeats are kept.
     """
     t = F.col("event_type_id")
-    rows = feed.filter(t.isin(IMPRESSION_TYPE, *CLICK_TYPES)).join(_search_lookup(search), "search_id", "left")
+    rows = _with_searches(feed.filter(t.isin(IMPRESSION_TYPE, *CLICK_TYPES)), search, "event_type_id", "search_id")
     keyword = (
         F.when(t == CLICK_OWN_KEYWORD_TYPE, F.col("keyword_id"))
         .when(t == CLICK_SEARCH_TABLE_TYPE, F.col("_s_keyword"))
@@ -84,9 +96,7 @@ def normalize_typed_conversions(conversions: DataFrame, search: DataFrame) -> Da
     for every other winning type.
     """
     t = F.col("winner_event_type_id")
-    rows = conversions.join(
-        _search_lookup(search).withColumnRenamed("search_id", "winner_search_id"), "winner_search_id", "left"
-    )
+    rows = _with_searches(conversions, search, "winner_event_type_id", "winner_search_id")
 
     def known(c: Column) -> Column:
         return F.coalesce(c, F.lit(UNKNOWN_KEYWORD))
