@@ -124,3 +124,26 @@ def test_exact_quantiles_with_ties(spark):
 def test_label_grid_is_dense(spark):
     g = label_grid(spark, [("a", ["x", "y"], "string"), ("b", [1, 2, 3], "int")])
     assert sorted(tuple(r) for r in g.collect()) == [(a, b) for a in "xy" for b in (1, 2, 3)]
+
+
+def test_busy_users_have_the_same_paths_as_ordinary_ones(spark, monkeypatch):
+    labels = ["A", "A", None, "B", "B", "A", None, None, "C", "C"]
+    rows = [
+        (u, (k + len(u)) % 3 == 0, dt.datetime(2025, 3, 20, 9, k // 3, k % 2), k, labels[(k * len(u)) % 10], "click" if k % 4 else "impression")
+        for u in ("u", "uu", "uuu")
+        for k in range(4 * len(u) + 1)
+    ]
+    sample = spark.createDataFrame(
+        rows, "user_id string, converted boolean, event_time timestamp_ntz, touch_id bigint, sub_channel string, kind string"
+    ).withColumn("channel", F.lit("ch"))
+
+    def found(most: int):
+        monkeypatch.setattr(paths, "BUSY_TOUCHES", most)
+        busy = {r["user_id"] for r in paths.split_busy_users(sample)[1].select("user_id").distinct().collect()}
+        marked = paths.mark_run_starts(paths.path_rows(sample)).select("user_id", "touch_id", "_before", "_opens", "_start")
+        results = (paths.path_positions(sample), paths.collapsed_paths(sample), marked)
+        return busy, [sorted(map(str, df.drop("converted").collect())) for df in results]
+
+    (none, ordinary), (some, mixed), (all_three, chunked) = found(100), found(8), found(0)
+    assert (none, some, all_three) == (set(), {"uu", "uuu"}, {"u", "uu", "uuu"})
+    assert ordinary == mixed == chunked
