@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pathcredit.config import Conditions, Periods, StudyConfig
 from pathcredit.functions.columns import CLICK, IMPRESSION
 from pathcredit.functions.joins import broadcast_bounded
-from pathcredit.functions.lineage import drop_stored, read_stored, write_stored
+from pathcredit.functions.lineage import drop_stored, read_stored, stored, write_stored
 from pathcredit.operators import attribution, channels, cohorts, journeys
 from pathcredit.operators.model import OneClassError
 from pathcredit.plans.jobs import RunTarget
@@ -118,11 +118,14 @@ def all_journeys(events: FannedOut, hierarchy: DataFrame) -> tuple[DataFrame, Da
     """Journeys and recorded last clicks of every study, with their ``study``."""
     conversions = _as_study_users(events.conversions)
     warmup = conversions.filter(_dated(events.periods, "warm_start", "warm_end")).select("user_id").distinct()
-    touches = channels.label_touches(_as_study_users(events.touches), hierarchy).join(warmup, "user_id", "left_anti")
-    earliest = journeys.first_touch_times(touches)
+    labelled = channels.label_by_route(_as_study_users(events.touches), hierarchy)
+    touches = channels.dedupe_touches(labelled).join(warmup, "user_id", "left_anti")
+    # Simultaneous duplicates change no earliest time, so the touches need no shuffle to find it.
+    earliest = journeys.first_touch_times(labelled).join(warmup, "user_id", "left_anti")
     main = conversions.filter(_dated(events.periods, "main_start", "main_end"))
     first = journeys.first_conversions(main, earliest, warmup, _span(events.periods))
-    converters = journeys.converters(touches, first, earliest)
+    # Stored, so that its size is known: while it is small, a broadcast leaves the touches where they are.
+    converters = broadcast_bounded(stored(journeys.converters(touches, first, earliest)))
     built = journeys.build_journeys(touches, first, earliest, converters)
     credited = first.join(converters.select("user_id"), "user_id", "left_semi")
     return _as_users(built), _as_users(journeys.last_click_recorded(credited, hierarchy))
