@@ -123,11 +123,12 @@ def all_journeys(events: FannedOut, hierarchy: DataFrame) -> tuple[DataFrame, Da
     # Simultaneous duplicates change no earliest time, so the touches need no shuffle to find it.
     earliest = journeys.first_touch_times(labelled).join(warmup, "user_id", "left_anti")
     main = conversions.filter(_dated(events.periods, "main_start", "main_end"))
-    first = journeys.first_conversions(main, earliest, warmup, _span(events.periods))
-    # Stored, so that its size is known: while it is small, a broadcast leaves the touches where they are.
-    converters = broadcast_bounded(stored(journeys.converters(touches, first, earliest)))
+    first = journeys.first_conversions(main, None, warmup, _span(events.periods))
+    # Stored, so that the touches are read once for it, and its size is known: while it is small, a broadcast
+    # leaves the touches where they are.
+    credited = stored(first.join(earliest, "user_id").filter(F.col("_first_touch") < F.col("conv_time")).drop("_first_touch"))
+    converters = broadcast_bounded(credited.select("user_id", "conv_time", "conversion_id"))
     built = journeys.build_journeys(touches, first, earliest, converters)
-    credited = first.join(converters.select("user_id"), "user_id", "left_semi")
     return _as_users(built), _as_users(journeys.last_click_recorded(credited, hierarchy))
 
 
@@ -178,7 +179,8 @@ def run_studies(
     paths = []
 
     def kept(df: DataFrame) -> DataFrame:
-        paths.append(write_stored(df.sortWithinPartitions("study")))  # so a study's rows can be read alone
+        # A study's rows lie together, so they can be read alone; whole numbers sort fastest.
+        paths.append(write_stored(df.sortWithinPartitions(F.xxhash64("study"))))
         return read_stored(spark, paths[-1])
 
     built, last_clicks = all_journeys(events, tables["placement_hierarchy"])
@@ -190,6 +192,7 @@ def run_studies(
         own = built.filter(F.col("study") == name).drop("study")
         if keep_journeys:
             target.write({"journeys": own})
+            own = target.read(spark, "journeys")
         credit = _credit(tables, config.with_(periods=events.periods[name]), own, target)
         rows = measured.filter(F.col("study") == name)
         if credit is None:
