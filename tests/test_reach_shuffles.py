@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pathcredit.config import StudyConfig
 from pathcredit.operators.reports import exclusive_reach, reach
+from pathcredit.plans.study import Study
+from pathcredit.sources.tables import Tables
 
 
 def _journeys(spark):
@@ -45,3 +48,11 @@ def test_users_are_not_shuffled_per_level(spark):
         plan = report(_journeys(spark))._jdf.queryExecution().executedPlan().toString()
         by_user = [x for x in re.findall(r"Exchange hashpartitioning\(([^)]*)", plan) if "user_id" in x]
         assert len(by_user) == 2
+
+
+def test_a_study_counts_its_users_once_for_both_reports(spark, sf0001):
+    study = Study(Tables(spark, sf0001), StudyConfig(), journeys=_journeys(spark))
+    for found, report in ((study.reach, reach), (study.exclusive_reach, exclusive_reach)):
+        assert "user_id" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, found.collect())) == sorted(map(str, report(_journeys(spark)).collect()))
+    study.release()

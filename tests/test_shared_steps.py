@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from pathcredit.config import StudyConfig
 from pathcredit.operators.channels import dedupe_touches
+from pathcredit.plans import jobs
 from pathcredit.plans.study import Study
 from pathcredit.sources.tables import Tables
 
@@ -32,3 +34,11 @@ def test_first_conversions_do_not_read_the_touches_again(spark, sf0001):
     assert "ad_impressions" not in _plan(study.converters)
     assert study.converters.join(study.first_conversions, "user_id", "left_anti").isEmpty()
     study.release()
+
+
+def test_the_journey_job_writes_its_touches_once(spark, sf0001, monkeypatch):
+    kept, keep = [], Study._keep
+    monkeypatch.setattr(Study, "_keep", lambda study, df: kept.append(df.columns) or keep(study, df))
+    found = jobs.journey_build_job(spark, Tables(spark, sf0001), StudyConfig(), jobs.RunTarget(tempfile.mkdtemp(prefix="run-")))
+    assert not found.isEmpty()
+    assert not [columns for columns in kept if "touch_id" in columns]
