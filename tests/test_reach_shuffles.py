@@ -56,3 +56,8 @@ def test_a_study_counts_its_users_once_for_both_reports(spark, sf0001):
         assert "user_id" not in found._jdf.queryExecution().executedPlan().toString()
         assert sorted(map(str, found.collect())) == sorted(map(str, report(_journeys(spark)).collect()))
     study.release()
+
+
+def test_levels_share_two_orders_of_a_users_rows(spark):
+    plan = reach(_journeys(spark))._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Sort \[user_id", plan)) <= 2
