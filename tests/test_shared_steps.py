@@ -42,3 +42,9 @@ def test_the_journey_job_writes_its_touches_once(spark, sf0001, monkeypatch):
     found = jobs.journey_build_job(spark, Tables(spark, sf0001), StudyConfig(), jobs.RunTarget(tempfile.mkdtemp(prefix="run-")))
     assert not found.isEmpty()
     assert not [columns for columns in kept if "touch_id" in columns]
+
+
+def test_a_sample_by_ratio_is_no_copy_of_the_journeys(spark, sf0001):
+    study = Study(Tables(spark, sf0001), StudyConfig())
+    assert sorted(study.sample.inputFiles()) == sorted(study.journeys.inputFiles())
+    study.release()
