@@ -48,3 +48,11 @@ def test_a_sample_by_ratio_is_no_copy_of_the_journeys(spark, sf0001):
     study = Study(Tables(spark, sf0001), StudyConfig())
     assert sorted(study.sample.inputFiles()) == sorted(study.journeys.inputFiles())
     study.release()
+
+
+def test_a_whole_study_writes_its_journeys_once(spark, sf0001, monkeypatch):
+    kept, keep = [], Study._keep
+    monkeypatch.setattr(Study, "_keep", lambda study, df: kept.append(df.columns) or keep(study, df))
+    found = jobs.whole_study_job(Tables(spark, sf0001), StudyConfig(), jobs.RunTarget(tempfile.mkdtemp(prefix="run-")))
+    assert not found.isEmpty()
+    assert not [columns for columns in kept if "touch_id" in columns and "weight" not in columns]
