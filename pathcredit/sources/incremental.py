@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from pathcredit.functions.columns import CLICK, IMPRESSION, identified_user
 from pathcredit.functions.lineage import path_exists, stored
+from pathcredit.functions.ranking import one_per_key
 from pathcredit.functions.versions import complete, current_version, new_version
 from pathcredit.sources.feeds import NOT_SEARCH_KEYWORD, with_touch_dates
 from pathcredit.sources.ingest import TOUCH_TABLE_COLUMNS, touch_schema, write_touch_table
@@ -116,7 +117,8 @@ def load_new_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if not changed:
         return read_ledger(spark, table)
     lines = _lines(spark, folder, list(changed.values()))
-    new = stored(lines.filter(identified_user("user_id") & F.col("advertiser_id").isNotNull()).dropDuplicates(["kind", "touch_id"]))
+    identified = lines.filter(identified_user("user_id") & F.col("advertiser_id").isNotNull())
+    new = stored(one_per_key(identified, ["touch_id", "kind"], order="log_date"))
     before = {key: known[key]["months"] for key in changed if key in known}
     ledger = known | {key: _NOTHING | {"kind": f.kind, "log_date": f.log_date, "state": f.state} for key, f in changed.items()}
     for entry in _entries(lines, new):

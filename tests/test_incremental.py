@@ -88,6 +88,31 @@ def test_a_month_without_touches_disappears(spark):
     assert incremental.read_loaded_touches(spark, table).count() == 0
 
 
+def test_ledger_of_odd_lines(spark):
+    folder, table = tempfile.mkdtemp(prefix="logs-"), tempfile.mkdtemp(prefix="touches-") + "/t"
+    feb, march, day = dt.datetime(2025, 2, 28, 9), dt.datetime(2025, 3, 1, 9), dt.date(2025, 3, 1)
+    # Made-up lines: a replay, one id in both logs, no user, no advertiser, and an unknown placement of an unknown site.
+    lines = [(1, "u1", feb, 1, 1), (1, "u1", feb, 1, 1), (2, "u1", march, 1, 1), (3, None, march, 1, 1), (4, "0", march, 1, 1), (5, "u2", march, None, 1), (6, "u2", march, 1, None)]
+    for kind, log in incremental.LOGS.items():
+        rows = [(tid, user, at, day, advertiser, 1, place, place, None, None, None) + ((None,) if kind == "click" else ()) for tid, user, at, advertiser, place in lines]
+        spark.createDataFrame(rows, SCHEMAS[log]).drop("log_date").repartition(3).write.parquet(f"{folder}/{log}/log_date={day}")
+    ledger = incremental.load_new_files(spark, folder, table).collect()
+    assert sorted(map(tuple, ledger)) == [(kind, day, 7, 3, 1, ["202502", "202503"]) for kind in ("click", "impression")]
+    touches = incremental.read_loaded_touches(spark, table).select("kind", "touch_id").collect()
+    assert sorted(map(tuple, touches)) == [(kind, tid) for kind in ("click", "impression") for tid in (1, 2, 6)]
+
+
+def test_replays_are_dropped_before_the_shuffle_without_widening_rows(spark, monkeypatch):
+    folder, table = tempfile.mkdtemp(prefix="logs-"), tempfile.mkdtemp(prefix="touches-") + "/t"
+    _deliver(spark, folder, "click", DAYS[0], 1, 8)
+    plans, stored = [], incremental.stored
+    monkeypatch.setattr(incremental, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    incremental.load_new_files(spark, folder, table)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+    above, _, below = plans[0].partition("Exchange hashpartitioning(touch_id")
+    assert "WindowGroupLimit" in above and "WindowGroupLimit" in below
+
+
 def test_half_a_run_is_never_published(spark, sf0001, monkeypatch):
     tables, target = Tables(spark, sf0001), jobs.RunTarget(tempfile.mkdtemp(prefix="run-"), "acme", "r1")
     assert jobs.published_run(spark, target) is None
