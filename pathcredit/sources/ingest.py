ingest_touch_logs: do not search a new table for emptied months

Symptom: A first load read its stored touches once more than it had to.
Evidence: To empty months that lost all their touches, every load listed the months of what it had just stored, also when the table did not exist and so had no month to empty. Over 0.11 GB the load read 17.7 million rows.
Fix: List the months only if the table was there before the load.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 715 -> 877 s, shuffle 2.62 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.51 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 5302 -> 3689 s, shuffle 15.75 -> 13.97 GB, spill 11.63 -> 11.88 GB, read 21.39 -> 21.31 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1056 -> 649 s, shuffle 2.62 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.50 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -119,17 +119,19 @@ def ingest_touch_logs(
 
     Months are replaced whole, so the table's other days of the first and last
     month are written again with the window's.  A month that has no touches any
-    more is emptied.
+    more is emptied; a new table has none, so its touches are not searched for months.
     """
     months = sorted({f"{d.year:04d}{d.month:02d}" for d in _days(start, end)})
     touches = touch_table(impressions, clicks, start, end)
-    if path_exists(spark, path):
+    loaded_before = path_exists(spark, path)
+    if loaded_before:
         others = read_touch_table(spark, path).filter(F.col("month").isin(months) & ~dated_between(start, end))
         touches = touches.unionByName(stored(others))
     touches = stored(touches)
-    present = {r["month"] for r in touches.select("month").distinct().collect()}
     write_touch_table(touches, path)
-    empty_months(spark, path, [m for m in months if m not in present])
+    if loaded_before:
+        present = {r["month"] for r in touches.select("month").distinct().collect()}
+        empty_months(spark, path, [m for m in months if m not in present])
     return read_touch_table(spark, path).filter(F.col("month").isin(months) & dated_between(start, end))
 
 

@@ -28,6 +28,21 @@ def test_a_month_without_touches_is_emptied(spark):
     assert [r["touch_id"] for r in again.collect()] == [0]
 
 
+def test_a_first_load_reads_its_touches_once(spark, monkeypatch):
+    day = dt.date(2025, 2, 10)
+    # Made-up lines: a replay, no user, no advertiser, and a touch whose device and city are unknown.
+    lines = [_impression(1, day), _impression(1, day), (2, None, *_impression(2, day)[2:]), (3, "u3", *_impression(3, day)[2:4], None, *_impression(3, day)[5:]), (*_impression(4, day)[:8], None, None, None)]
+    imps = spark.createDataFrame(lines, SCHEMAS["ad_impressions"]).repartition(3)
+    clicks = spark.createDataFrame([], SCHEMAS["ad_clicks"])
+    plans, stored = [], ingest.stored
+    monkeypatch.setattr(ingest, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df))
+    monkeypatch.setattr(ingest, "empty_months", lambda *_: pytest.fail("looked for emptied months in a new table"))
+    path = tempfile.mkdtemp(prefix="touches-") + "/table"
+    found = ingest.ingest_touch_logs(spark, imps, clicks, dt.date(2025, 2, 1), dt.date(2025, 2, 28), path)
+    assert sorted((r["touch_id"], r["month"], r["os_id"]) for r in found.collect()) == [(1, "202502", 1), (4, "202502", None)]
+    assert len(plans) == 1
+
+
 def test_empty_logs_make_an_empty_table(spark):
     empty = {name: spark.createDataFrame([], SCHEMAS[name]) for name in ("ad_impressions", "ad_clicks")}
     path = tempfile.mkdtemp(prefix="touches-") + "/table"
