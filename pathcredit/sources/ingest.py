ingest_touch_logs: drop replayed lines without widening every row

Symptom: Most of the load's time and shuffle went into finding replayed lines.
Evidence: dropDuplicates aggregates all other columns, which nearly doubles the fields of each row in the shuffle and in both sorts. Over 0.11 GB the load took 572 CPU seconds a GB, shuffled 260 MB and used up to 117 MB in one task.
Fix: Keep the first row per touch id with a row number, which Spark limits to one row per id before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 715 -> 877 s, shuffle 2.62 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.51 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 5302 -> 3689 s, shuffle 15.75 -> 13.97 GB, spill 11.63 -> 11.88 GB, read 21.39 -> 21.31 GB, longest task 30 -> 24 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 1056 -> 649 s, shuffle 2.62 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 3.50 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 805 -> 772 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from pathcredit.functions.columns import identified_user
 from pathcredit.functions.lineage import path_exists, stored
+from pathcredit.functions.ranking import one_per_key
 from pathcredit.operators.cohorts import dated_between, union_touches
 from pathcredit.sources.feeds import NOT_SEARCH_KEYWORD, with_touch_dates
 from pathcredit.sources.schemas import SCHEMAS
@@ -72,7 +73,7 @@ def touch_table(impressions: DataFrame, clicks: DataFrame, start: dt.date, end:
         )
 
     touches = union_touches(scoped(impressions), scoped(clicks), impression_keyword=NOT_SEARCH_KEYWORD)
-    return with_touch_dates(touches.dropDuplicates(["touch_id"])).select(*TOUCH_TABLE_COLUMNS)
+    return with_touch_dates(one_per_key(touches, ["touch_id"], order="event_time")).select(*TOUCH_TABLE_COLUMNS)
 
 
 def write_touch_table(touches: DataFrame, path: str) -> None:
