stream_touch_ingest: do not keep the first batch in memory

Symptom: The first batch was copied to the executors' memory before it was loaded.
Evidence: A batch was always persisted, since comparing it with the table reads it twice. The first batch has no table to compare with and is read once, yet over 0.11 GB the stage that filled the cache was the slowest of the load, which took 490 CPU seconds a GB.
Fix: Persist a batch only if the table exists.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 978 -> 742 s, shuffle 2.06 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.22 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4864 -> 3068 s, shuffle 12.43 -> 11.68 GB, spill 14.29 -> 0.00 GB, read 24.95 -> 13.49 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 965 -> 800 s, shuffle 2.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.22 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -122,10 +122,14 @@ def touch_ingest_stream(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def _append_new_touches(table: str):
-    """foreachBatch writer: append touches whose id the table does not hold yet, so replays and reruns add nothing."""
+    """foreachBatch writer: append touches whose id the table does not hold yet, so replays and reruns add nothing.
+
+    A batch is kept only if there is a table to compare it with; the first one is read just once.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if path_exists(batch.sparkSession, table):
+            batch = batch.persist()
         _new_rows(batch, table, ["touch_id"], "month").write.mode("append").partitionBy("month").parquet(table)
         batch.unpersist()
 

@@ -55,3 +55,19 @@ def test_months_loaded_in_reverse_keep_every_touch(spark):
         logs.start_touch_ingest(touches, f"{work}/table", f"{work}/ckpt").awaitTermination()
     ids = sorted(r["touch_id"] for r in logs.read_touch_ingest(spark, f"{work}/table").collect())
     assert ids == [1, 2, 3, 4, 25, 26, 27, 28]
+
+
+def test_only_batches_compared_with_a_table_are_kept(spark, monkeypatch):
+    table = f"{tempfile.mkdtemp(prefix='kept-')}/table"
+    kept, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *a: kept.append(df) or persist(df, *a))
+    # Made-up lines: replays within and between batches, no user, no advertiser, and an unknown placement.
+    first = [_line(1, 1, 1), _line(1, 1, 1), (2, None, *_line(2, 1, 1)[2:]), (*_line(3, 1, 1)[:4], None, *_line(3, 1, 1)[5:])]
+    second = [_line(1, 1, 1), _line(4, 2, 2), (*_line(5, 2, 2)[:6], None, *_line(5, 2, 2)[7:])]
+    clicks = spark.createDataFrame([], SCHEMAS["ad_clicks"])
+    for number, rows in enumerate((first, second)):
+        touches = logs.touch_ingest_stream(spark.createDataFrame(rows, SCHEMAS["ad_impressions"]), clicks)
+        logs._append_new_touches(table)(touches, number)
+        assert len(kept) == number
+    assert sorted(r["touch_id"] for r in logs.read_touch_ingest(spark, table).collect()) == [1, 4, 5]
