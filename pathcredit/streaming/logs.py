stream_touch_ingest: drop replayed lines without widening every row

Symptom: Finding replayed lines took much of the time of a batch.
Evidence: dropDuplicates aggregates all other columns, which nearly doubles the fields of each row in the shuffle and in both sorts. Over 0.11 GB the load took 355 CPU seconds a GB, shuffled 205 MB and used up to 185 MB in one task.
Fix: Keep the first row per touch id with a row number, which Spark limits to one row per id before the shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 978 -> 742 s, shuffle 2.06 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.22 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4864 -> 3068 s, shuffle 12.43 -> 11.68 GB, spill 14.29 -> 0.00 GB, read 24.95 -> 13.49 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 965 -> 800 s, shuffle 2.05 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.22 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pathcredit.functions.columns import CLICK, IMPRESSION, identified_user
 from pathcredit.functions.lineage import is_folder, path_exists
+from pathcredit.functions.ranking import one_per_key
 from pathcredit.operators.channels import map_by_placement
 from pathcredit.sources.feeds import NOT_SEARCH_KEYWORD, with_touch_dates
 from pathcredit.sources.ingest import read_touch_table
@@ -65,7 +66,7 @@ def daily_channel_volumes_stream(impressions: DataFrame, clicks: DataFrame, hier
 
 def _new_rows(batch: DataFrame, table: str, keys: list[str], partition: str) -> DataFrame:
     """Distinct rows of a batch that the table does not hold; only the table's partitions of the batch are read."""
-    rows = batch.dropDuplicates(keys)
+    rows = one_per_key(batch, keys, order=partition)
     if not path_exists(batch.sparkSession, table):
         return rows
     values = [r[0] for r in rows.select(partition).distinct().collect()]

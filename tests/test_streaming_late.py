@@ -71,3 +71,10 @@ def test_only_batches_compared_with_a_table_are_kept(spark, monkeypatch):
         logs._append_new_touches(table)(touches, number)
         assert len(kept) == number
     assert sorted(r["touch_id"] for r in logs.read_touch_ingest(spark, table).collect()) == [1, 4, 5]
+
+
+def test_replays_are_dropped_before_the_shuffle_without_widening_rows(spark):
+    touches = logs.touch_ingest_stream(spark.createDataFrame([_line(1, 1, 1)] * 2, SCHEMAS["ad_impressions"]), spark.createDataFrame([], SCHEMAS["ad_clicks"]))
+    rows = logs._new_rows(touches, f"{tempfile.mkdtemp(prefix='new-')}/table", ["touch_id"], "month")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 1 and "Aggregate" not in plan and plan.count("WindowGroupLimit") == 2
